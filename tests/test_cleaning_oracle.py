@@ -1,0 +1,16 @@
+"""Cleaning, features and merge agree with their reference SQL on the generated tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from skytrace.plans import queries as q
+from skytrace.sql import reference_sql
+from tests.conftest import assert_same
+
+CORE = ["stitch_tracks", "clean_tracks", "aggregate_tracks"]
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_core_queries_match_sql(spark, sf001, name):
+    assert_same(q.BY_NAME[name](spark, sf001), reference_sql(name), sf001)
