@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # Daily file names look like 2023-04-03.parquet: an ISO date, then a lower-case suffix.
 DAILY_FILE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.parquet$"
 
-_EPOCH_DAY = F.to_date(F.lit("1970-01-01"))
 # Bucket id given to rows without a timestamp; sorts before every real bucket.
 NULL_BUCKET = -(2 ** 62)
 
@@ -66,7 +65,7 @@ def minute_bucket(ts: str | Column, minutes: int) -> Column:
     session time zone. Rows without a timestamp get NULL_BUCKET, which sorts first.
     """
     t = _col(ts)
-    total = (F.datediff(F.to_date(t), _EPOCH_DAY).cast("long") * 1440
+    total = (F.datediff(F.to_date(t), F.to_date(F.lit("1970-01-01"))).cast("long") * 1440
              + F.hour(t).cast("long") * 60 + F.minute(t).cast("long"))
     return F.coalesce(F.floor(total / F.lit(minutes)).cast("long"), F.lit(NULL_BUCKET).cast("long"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytrace.schema import FEATURE_COLUMNS
 
 
-def _flight_columns(flights: DataFrame, key: str, features: DataFrame) -> tuple[DataFrame, list[str]]:
+def flight_list_columns(flights: DataFrame, key: str, features: DataFrame) -> tuple[DataFrame, list[str]]:
     """Flight-list columns except the key; names that clash with feature columns get ``_right``."""
     taken = set(features.columns)
     out = []
@@ -36,7 +36,7 @@ def merge_flight_list(features: DataFrame, flights: DataFrame, label: str = "tow
     uses a shuffle join otherwise. A key listed k times yields k rows.
     """
     feats = features.select(key, *FEATURE_COLUMNS)
-    flights, cols = _flight_columns(labelled_flights(flights, label), key, feats)
+    flights, cols = flight_list_columns(labelled_flights(flights, label), key, feats)
     return feats.join(flights, key, "inner").select(key, *FEATURE_COLUMNS, *cols)
 
 
@@ -44,7 +44,7 @@ def features_with_flight_list(features: DataFrame, flights: DataFrame,
                               key: str = "flight_id") -> DataFrame:
     """Features with all flight-list columns attached, before any label filter (left join)."""
     feats = features.select(key, *FEATURE_COLUMNS)
-    flights, cols = _flight_columns(flights, key, feats)
+    flights, cols = flight_list_columns(flights, key, feats)
     return feats.join(flights, key, "left").select(key, *FEATURE_COLUMNS, *cols)
 
 

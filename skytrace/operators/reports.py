@@ -61,7 +61,7 @@ def point_time_deltas(points: DataFrame, max_gap: timedelta = DEFAULT_MAX_GAP,
     moving = points.where(F.col("flight_id").isNotNull() & is_moving("groundspeed"))
     moving = with_bucket(moving.select("flight_id", "timestamp", "source_file", "source_row"),
                          "timestamp", bucket_minutes)
-    prev = with_previous_timestamp(moving, ["flight_id"])
+    prev = with_previous_timestamp(moving, ["flight_id"], tie_break=("source_file", "source_row"))
     delta = F.col("timestamp") - F.col("previous_timestamp")
     return prev.select(
         "flight_id", "timestamp", "source_file", "source_row", "previous_timestamp",

@@ -89,15 +89,17 @@ def drop_gapped(rows: DataFrame, keys: list[str], max_gap: timedelta,
 
 
 def with_previous_timestamp(rows: DataFrame, keys: list[str], ts: str = "timestamp",
-                            out: str = "previous_timestamp") -> DataFrame:
+                            out: str = "previous_timestamp",
+                            tie_break: tuple[str, ...] = ()) -> DataFrame:
     """Add the timestamp of the previous row of the same track in time order (nulls first).
 
     Null for the first row of a track and for rows that follow a row without a
     timestamp. Rows with equal timestamps may come in any order, which does not change
-    the value.
+    the value; ``tie_break`` columns make the order, and so the row each value lands
+    on, deterministic.
     """
     rows = with_bucket(rows, ts)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(F.col(ts).asc_nulls_first())
+    w = Window.partitionBy(*keys, BUCKET).orderBy(F.col(ts).asc_nulls_first(), *tie_break)
     inner = (rows.withColumn("_prev_in", F.lag(ts).over(w))
                  .withColumn("_rn", F.row_number().over(w)))
     edges = (rows.groupBy(*keys, BUCKET).agg(F.max(ts).alias("_last"))

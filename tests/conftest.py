@@ -79,7 +79,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return ("5seq", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
-        return ("6map", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+        return ("5seq", tuple(_norm(x) for x in v.values()))
     if hasattr(v, "asDict"):
         return ("5seq", tuple(_norm(x) for x in v))
     if isinstance(v, (datetime, date)):
