@@ -481,3 +481,8 @@ def refresh_features_full(spark: SparkSession, data_dir: str) -> DataFrame:
     run_cleaning(pts, f"{base}/clean", restart=True)
     run_features(spark, f"{base}/clean", f"{base}/features", restart=True)
     return _feature_columns(read_days(spark, f"{base}/features"))
+
+
+def ground_track_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ground track of every flight as rows: point_index, timestamp, longitude, latitude."""
+    return explore.ground_track_points(_points(spark, data_dir))
