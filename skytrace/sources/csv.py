@@ -25,6 +25,9 @@ WRITE_OPTIONS = {
 
 READ_OPTIONS = {
     **WRITE_OPTIONS,
+    # An empty unquoted field is null; a quoted "" must stay the empty string, so no
+    # text value may be taken as the null marker.
+    "nullValue": "\u0000",
     "multiLine": "true",
     "mode": "FAILFAST",
 }
