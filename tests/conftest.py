@@ -69,7 +69,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("1nan",)
-        return ("2num", round(v, 6))
+        return ("2num", float(f"{v:.8g}"))
     if isinstance(v, bool):
         return ("3bool", v)
     if isinstance(v, int):
@@ -88,6 +88,7 @@ def _norm(v):
 
 
 def normalized(rows) -> list[tuple]:
+    """Rows as sortable tuples; floats keep 8 significant digits, so summation order does not matter."""
     return sorted(tuple(_norm(v) for v in r) for r in rows)
 
 
