@@ -7,11 +7,12 @@ from skytrace.functions.columns import (
     interval_seconds,
     max_ignoring_nan,
     minute_bucket,
+    strict_day_from_file_name,
     time_of_day,
     try_day_from_file_name,
 )
 
 __all__ = [
     "day_from_file_name", "is_daily_file_name", "is_moving", "interval_seconds",
-    "max_ignoring_nan", "minute_bucket", "time_of_day", "try_day_from_file_name",
+    "max_ignoring_nan", "minute_bucket", "strict_day_from_file_name", "time_of_day", "try_day_from_file_name",
 ]

@@ -23,11 +23,17 @@ def _col(c: str | Column) -> Column:
 
 
 def day_from_file_name(name: str | Column) -> Column:
-    """Date encoded in a file name: the text before the first dot, read as yyyy-MM-dd.
+    """Date encoded in a file name: the text before the first dot, as an ISO date.
 
-    A name that does not parse makes the query fail (ANSI mode), as a bad daily
-    file name should.
+    A plain cast, cheap enough for every report row; under ANSI mode (Spark's default)
+    a name whose prefix is not a date makes the query fail, as a bad daily file name
+    should. ``strict_day_from_file_name`` also rejects non-padded forms like 2023-4-3.
     """
+    return F.substring_index(_col(name), ".", 1).cast("date")
+
+
+def strict_day_from_file_name(name: str | Column) -> Column:
+    """The text before the first dot read with the exact pattern yyyy-MM-dd; fails otherwise."""
     return F.to_date(F.substring_index(_col(name), ".", 1), "yyyy-MM-dd")
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytrace.functions.columns import DAILY_FILE_PATTERN, day_from_file_name, try_day_from_file_name
+from skytrace.functions.columns import (DAILY_FILE_PATTERN, strict_day_from_file_name,
+                                        try_day_from_file_name)
 
 
 def list_files(spark: SparkSession, uri: str, recursive: bool = True) -> DataFrame:
@@ -44,7 +45,7 @@ def daily_files(objects: DataFrame, name: str = "object_name") -> DataFrame:
     """
     top = (objects.where(~F.col(name).contains("/") & F.col(name).endswith(".parquet"))
                   .select(name).distinct())
-    return top.withColumn("day", day_from_file_name(name))
+    return top.withColumn("day", strict_day_from_file_name(name))
 
 
 def discover_partitions(objects: DataFrame, name: str = "object_name") -> DataFrame:

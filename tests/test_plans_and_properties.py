@@ -107,3 +107,21 @@ def test_gap_rule_matches_brute_force(spark, flights):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r["flight_id"] for r in drop_gapped_tracks(df, bucket_minutes=13).collect()}
     assert got == _brute_force_kept(flights)
+
+
+def test_file_order_rank_does_not_depend_on_chunking(spark, sf001):
+    from skytrace.operators.features import features_in_file_order
+    clean = clean_tracks(read_points(spark, sf001))
+    assert normalized(features_in_file_order(clean).collect()) == \
+        normalized(features_in_file_order(clean, chunk_rows=3).collect())
+
+
+def test_file_order_gaps_do_not_depend_on_chunking(spark, sf001):
+    from datetime import timedelta as td
+    from skytrace.operators.cleaning import filter_moving, stitch_tracks
+    from skytrace.operators.sequence import adjacent_row_flags
+    from skytrace.operators.stitching import SOURCE_DAY
+    moving = filter_moving(stitch_tracks(read_points(spark, sf001), attribution="presence"))
+    args = (["track_date"], [SOURCE_DAY, "source_row"], "flight_id", td(minutes=10))
+    assert normalized(adjacent_row_flags(moving, *args).collect()) == \
+        normalized(adjacent_row_flags(moving, *args, chunk_rows=5).collect())
