@@ -86,8 +86,8 @@ def lookahead_windows(points: DataFrame, days: list[date], hold_back_last: bool
         SOURCE_DAY, day_from_file_name("source_file"))
     sd = F.col(SOURCE_DAY)
     own = F.when(sd != F.lit(days[-1]), sd) if (hold_back_last and days) else sd
-    windows = F.array_compact(F.array(own, previous_day_of(sd, days)))
-    return pts.withColumn(out, F.explode(windows))
+    windows = F.array(own, previous_day_of(sd, days))
+    return pts.withColumn(out, F.explode(windows)).where(F.col(out).isNotNull())
 
 
 def stitch_presence(points: DataFrame, days: list[date], hold_back_last: bool = True,
