@@ -61,7 +61,9 @@ def clean_pending_points(points: DataFrame, days: list[date], written: list[date
             continue
         lo = max(i - 1, 0) if options.attribution == "departure" else i
         needed.update(days[lo:i + 2])
-    scan = points.where(day_from_file_name("source_file").isin(sorted(needed)))
+    # On a raw table partitioned by source_date this filter prunes whole partitions.
+    day = F.col("source_date") if "source_date" in points.columns else day_from_file_name("source_file")
+    scan = points.where(day.isin(sorted(needed)))
     clean = clean_tracks(scan, days=days, **options.__dict__)
     return clean.where(F.col("track_date").isin(list(written)))
 

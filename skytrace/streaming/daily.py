@@ -6,7 +6,8 @@ a stopped job resumes where it left off and a rerun without new files adds nothi
 
 * ``ingest_points``: every report lands once in a raw table partitioned by
   ``source_date`` (file sink with its own commit log: exactly once across restarts).
-* ``clean_as_days_finish``: each micro-batch lands its reports, then cleans every
+* ``clean_as_days_finish``: each micro-batch lands its reports (raw table partitioned
+  by source day and batch), then cleans every
   departure day whose next day's file has arrived and that has not been emitted yet,
   with the batch operators over the landed table. A day is emitted once.
   ``with_features`` also aggregates the newly emitted days and appends their labelled
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytrace.functions.columns import day_from_file_name
-from skytrace.operators.days import source_days
 from skytrace.operators.features import aggregate_tracks
 from skytrace.operators.merge import flight_list_columns, labelled_flights
 from skytrace.plans.pipeline import CleaningOptions, clean_pending_points
@@ -62,8 +62,15 @@ def ingest_points(spark: SparkSession, landing_dir: str, schema: T.StructType, r
 
 
 def _land_batch(batch: DataFrame, batch_id: int, raw_path: str) -> None:
-    (batch.write.mode("overwrite")
-          .parquet(f"{raw_path.rstrip('/')}/batch={batch_id}"))
+    """Append a micro-batch to the raw table, partitioned by (source_date, batch).
+
+    Only the (day, batch) partitions of this batch are replaced, so replaying a batch
+    after a failure rewrites the same folders instead of adding rows twice.
+    """
+    (batch.withColumn("source_date", day_from_file_name("source_file"))
+          .withColumn("batch", F.lit(batch_id).cast("long"))
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("source_date", "batch").parquet(raw_path))
 
 
 def clean_as_days_finish(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -81,14 +88,15 @@ def clean_as_days_finish(spark: SparkSession, landing_dir: str, schema: T.Struct
 
     def process(batch: DataFrame, batch_id: int) -> None:
         _land_batch(batch, batch_id, raw_path)
-        points = batch.sparkSession.read.schema(schema).parquet(raw_path).select(*schema.names)
-        days = source_days(points)
+        raw = batch.sparkSession.read.parquet(raw_path)
+        days = sorted(stored_days(spark, raw_path, "source_date"))
         done = stored_days(spark, clean_path)
         new_days = [d for d in days[:-1] if d not in done] if options.hold_back_last else \
             [d for d in days if d not in done]
         if not new_days:
             return
-        clean = clean_pending_points(points, days, new_days, options)
+        points = raw.select(*schema.names, "source_date")
+        clean = clean_pending_points(points, days, new_days, options).select(*schema.names, "track_date")
         write_days(clean, clean_path, new_days)
         if flights is None:
             return
