@@ -19,16 +19,13 @@ from skytrace.operators import explore, listing, quality, reports
 from skytrace.operators.days import source_days
 from skytrace.operators.features import aggregate_tracks as aggregate, features_in_file_order as ranked_features
 from skytrace.operators.incremental import (partition_counts as count_partitions,
-                                            pending as pending_of, pending_days as pending_table,
-                                            written_clean_days)
+                                            pending as pending_of, pending_days as pending_table)
 from skytrace.operators.merge import (features_with_flight_list as attach_flight_list,
-                                      labelled_flights as labelled, merge_flight_list as merge,
-                                      unmatched_tracks as unmatched)
-from skytrace.operators.sequence import with_bucket
-from skytrace.operators.stitching import SOURCE_DAY, lookahead_windows
+                                      labelled_flights as labelled, unmatched_tracks as unmatched)
+from skytrace.operators.stitching import lookahead_windows
 from skytrace.plans.pipeline import (CleaningOptions, build_flight_dataset as build_dataset,
-                                     emitted_days, run_cleaning, run_features, run_merge)
-from skytrace.schema import FLIGHT_LIST_SCHEMA, POINT_COLUMNS
+                                     run_cleaning, run_features, run_merge)
+from skytrace.schema import POINT_COLUMNS
 from skytrace.sources.csv import read_csv, write_csv
 from skytrace.sources.tables import (new_run_dir, read_daily_points as read_with_day,
                                      read_days, read_flight_list, read_points, read_table)
