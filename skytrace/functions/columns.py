@@ -76,6 +76,14 @@ def minute_bucket(ts: str | Column, minutes: int) -> Column:
     return F.coalesce(F.floor(total / F.lit(minutes)).cast("long"), F.lit(NULL_BUCKET).cast("long"))
 
 
+def epoch_seconds(ts: str | Column) -> Column:
+    """Whole seconds since 1970-01-01 of a timestamp, from calendar fields (time-zone free)."""
+    t = _col(ts)
+    return (F.datediff(F.to_date(t), F.to_date(F.lit("1970-01-01"))).cast("long") * 86400
+            + F.hour(t).cast("long") * 3600 + F.minute(t).cast("long") * 60
+            + F.second(t).cast("long"))
+
+
 def interval_seconds(iv: str | Column) -> Column:
     """A day-time interval as fractional seconds (double)."""
     x = _col(iv)

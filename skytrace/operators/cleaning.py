@@ -23,7 +23,7 @@ from skytrace.functions.columns import is_moving
 from skytrace.operators.days import source_days
 from skytrace.operators.sequence import BUCKET, adjacent_row_flags, drop_gapped
 from skytrace.operators.stitching import SOURCE_DAY, stitch_departure, stitch_presence
-from skytrace.schema import (DEFAULT_BUCKET_MINUTES, DEFAULT_MAX_GAP,
+from skytrace.schema import (DEFAULT_BUCKET_MINUTES, DEFAULT_HOT_TRACK_ROWS, DEFAULT_MAX_GAP,
                              REQUIRED_POINT_TYPES, require_columns)
 
 ATTRIBUTIONS = ("departure", "presence")
@@ -42,7 +42,8 @@ def filter_on_date(points: DataFrame, day: date, ts: str = "timestamp") -> DataF
 
 def stitch_tracks(points: DataFrame, *, attribution: str = "departure",
                   hold_back_last: bool = True, days: list[date] | None = None,
-                  bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                  bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                  hot_track_rows: int | None = DEFAULT_HOT_TRACK_ROWS) -> DataFrame:
     """Reports grouped into tracks with their ``track_date``, before any quality filter.
 
     The result keeps the helper columns ``_bucket`` and ``_source_day``; ``clean_tracks``
@@ -55,8 +56,8 @@ def stitch_tracks(points: DataFrame, *, attribution: str = "departure",
     if not days:
         return _empty_like(points)
     if attribution == "departure":
-        return stitch_departure(points, days[-1], hold_back_last, bucket_minutes)
-    return stitch_presence(points, days, hold_back_last, bucket_minutes)
+        return stitch_departure(points, days[-1], hold_back_last, bucket_minutes, hot_track_rows)
+    return stitch_presence(points, days, hold_back_last, bucket_minutes, hot_track_rows)
 
 
 def _empty_like(points: DataFrame) -> DataFrame:
@@ -89,7 +90,8 @@ def clean_moving_tracks(stitched: DataFrame, *, attribution: str = "departure",
 def clean_tracks(points: DataFrame, *, max_gap: timedelta = DEFAULT_MAX_GAP,
                  attribution: str = "departure", gap_order: str = "event_time",
                  hold_back_last: bool = True, days: list[date] | None = None,
-                 bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                 bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                 hot_track_rows: int | None = DEFAULT_HOT_TRACK_ROWS) -> DataFrame:
     """The cleaning stage: input columns unchanged plus ``track_date``.
 
     ``days`` are the sorted source days (one per daily file); they are read from the
@@ -98,14 +100,16 @@ def clean_tracks(points: DataFrame, *, max_gap: timedelta = DEFAULT_MAX_GAP,
     require_columns(points, REQUIRED_POINT_TYPES, "points")
     columns = list(points.columns)
     stitched = stitch_tracks(points, attribution=attribution, hold_back_last=hold_back_last,
-                             days=days, bucket_minutes=bucket_minutes)
+                             days=days, bucket_minutes=bucket_minutes,
+                             hot_track_rows=hot_track_rows)
     kept = clean_moving_tracks(stitched, attribution=attribution, gap_order=gap_order,
                                max_gap=max_gap)
     return public_columns(kept, columns)
 
 
 def drop_gapped_tracks(points: DataFrame, *, max_gap: timedelta = DEFAULT_MAX_GAP,
-                       bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                       bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                       hot_track_rows: int | None = DEFAULT_HOT_TRACK_ROWS) -> DataFrame:
     """Moving reports of the flights that never go more than max_gap without a moving report.
 
     No day attribution: the whole flight, over all files, is the track.
@@ -113,5 +117,5 @@ def drop_gapped_tracks(points: DataFrame, *, max_gap: timedelta = DEFAULT_MAX_GA
     from skytrace.operators.sequence import with_bucket
     columns = list(points.columns)
     moving = filter_moving(points.where(F.col("flight_id").isNotNull()))
-    moving = with_bucket(moving, "timestamp", bucket_minutes)
+    moving = with_bucket(moving, "timestamp", bucket_minutes, "flight_id", hot_track_rows)
     return drop_gapped(moving, ["flight_id"], max_gap).select(*columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.columns import time_of_day
 from skytrace.operators.sequence import BUCKET, with_bucket
-from skytrace.schema import DEFAULT_BUCKET_MINUTES
+from skytrace.schema import DEFAULT_BUCKET_MINUTES, DEFAULT_HOT_TRACK_ROWS
 
 
 def flight_catalog(points: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def ground_track(points: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUTES
     bucket order, so no task sorts a whole long flight; the finished array of a flight
     is still one value. ``ground_track_points`` gives the same path as rows.
     """
-    pts = with_bucket(_located(points), "timestamp", bucket_minutes)
+    pts = with_bucket(_located(points), "timestamp", bucket_minutes, "flight_id",
+                      DEFAULT_HOT_TRACK_ROWS)
     point = F.struct(F.col("timestamp"), F.col("longitude"), F.col("latitude"))
     pieces = (pts.groupBy("flight_id", BUCKET)
                  .agg(F.sort_array(F.collect_list(point)).alias("_piece")))
@@ -71,7 +72,7 @@ def _sequence_index(rows: DataFrame, keys: list[str], order: list[str], out: str
     a window over (track, bucket); the rows of earlier buckets are added from a running
     total over the small per-bucket table.
     """
-    rows = with_bucket(rows, order[0], bucket_minutes)
+    rows = with_bucket(rows, order[0], bucket_minutes, keys[0], DEFAULT_HOT_TRACK_ROWS)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     if dense_ties:
         local = F.rank().over(Window.partitionBy(*keys, BUCKET).orderBy(order[0]))

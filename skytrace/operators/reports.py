@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skytrace.functions.columns import interval_seconds, is_moving
 from skytrace.operators.sequence import (BUCKET, track_step_stats, with_bucket,
                                          with_previous_timestamp)
-from skytrace.schema import DEFAULT_BUCKET_MINUTES, DEFAULT_MAX_GAP
+from skytrace.schema import DEFAULT_BUCKET_MINUTES, DEFAULT_HOT_TRACK_ROWS, DEFAULT_MAX_GAP
 
 
 def report_days(spark: SparkSession, days: list[date]) -> DataFrame:
@@ -60,7 +60,7 @@ def point_time_deltas(points: DataFrame, max_gap: timedelta = DEFAULT_MAX_GAP,
     """Per moving report: previous moving report's time, the step, and a flag for steps over max_gap."""
     moving = points.where(F.col("flight_id").isNotNull() & is_moving("groundspeed"))
     moving = with_bucket(moving.select("flight_id", "timestamp", "source_file", "source_row"),
-                         "timestamp", bucket_minutes)
+                         "timestamp", bucket_minutes, "flight_id", DEFAULT_HOT_TRACK_ROWS)
     prev = with_previous_timestamp(moving, ["flight_id"], tie_break=("source_file", "source_row"))
     delta = F.col("timestamp") - F.col("previous_timestamp")
     return prev.select(
@@ -74,7 +74,8 @@ def track_gaps(points: DataFrame, max_gap: timedelta = DEFAULT_MAX_GAP,
     """Every step over max_gap between consecutive moving reports of a flight (time order)."""
     moving = points.where(F.col("flight_id").isNotNull() & F.col("timestamp").isNotNull()
                           & is_moving("groundspeed"))
-    moving = with_bucket(moving.select("flight_id", "timestamp"), "timestamp", bucket_minutes)
+    moving = with_bucket(moving.select("flight_id", "timestamp"), "timestamp", bucket_minutes,
+                         "flight_id", DEFAULT_HOT_TRACK_ROWS)
     prev = with_previous_timestamp(moving, ["flight_id"])
     gap = F.col("timestamp") - F.col("previous_timestamp")
     return (prev.where(gap > F.lit(max_gap))
@@ -87,7 +88,8 @@ def max_gap_per_track(points: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MI
     """Per flight: moving timestamped reports and the largest step between consecutive ones."""
     moving = points.where(F.col("flight_id").isNotNull() & F.col("timestamp").isNotNull()
                           & is_moving("groundspeed"))
-    moving = with_bucket(moving.select("flight_id", "timestamp"), "timestamp", bucket_minutes)
+    moving = with_bucket(moving.select("flight_id", "timestamp"), "timestamp", bucket_minutes,
+                         "flight_id", DEFAULT_HOT_TRACK_ROWS)
     stats = track_step_stats(moving, ["flight_id"])
     return stats.select("flight_id", F.col("rows").cast("long").alias("moving_points"),
                         F.col("max_step").alias("max_gap"))
@@ -121,7 +123,8 @@ def approx_step_quantiles(stitched_moving: DataFrame, accuracy: int = 10000) ->
     n / accuracy.
     """
     timed = stitched_moving.where(F.col("timestamp").isNotNull())
-    timed = with_bucket(timed.select("track_date", "flight_id", "timestamp"), "timestamp")
+    timed = with_bucket(timed.select("track_date", "flight_id", "timestamp"), "timestamp",
+                        DEFAULT_BUCKET_MINUTES, "flight_id", DEFAULT_HOT_TRACK_ROWS)
     prev = with_previous_timestamp(timed, ["flight_id"])
     steps = (prev.where(F.col("previous_timestamp").isNotNull())
                  .select("track_date",
@@ -137,7 +140,8 @@ def rejected_tracks(stitched: DataFrame, clean: DataFrame) -> DataFrame:
     """Flights stitched to a day but not kept: 'no_moving_point' or 'gap', with their largest step."""
     moving = stitched.where(is_moving("groundspeed"))
     moving = moving.select("flight_id", "timestamp", BUCKET) if BUCKET in moving.columns \
-        else with_bucket(moving.select("flight_id", "timestamp"), "timestamp")
+        else with_bucket(moving.select("flight_id", "timestamp"), "timestamp",
+                         DEFAULT_BUCKET_MINUTES, "flight_id", DEFAULT_HOT_TRACK_ROWS)
     steps = track_step_stats(moving, ["flight_id"]).select("flight_id", "max_step", "rows")
     assigned = stitched.select("track_date", "flight_id").distinct()
     kept = clean.select("flight_id").distinct()

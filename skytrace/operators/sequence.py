@@ -20,18 +20,42 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytrace.functions.columns import minute_bucket
-from skytrace.schema import DEFAULT_BUCKET_MINUTES
+from skytrace.functions.columns import NULL_BUCKET, epoch_seconds, minute_bucket
+from skytrace.schema import DEFAULT_BUCKET_MINUTES, DEFAULT_BUCKET_ROWS
 
 BUCKET = "_bucket"
 
 
 def with_bucket(rows: DataFrame, ts: str = "timestamp",
-                bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
-    """Add the time bucket column used to split tracks; a no-op if it is present."""
+                bucket_minutes: int = DEFAULT_BUCKET_MINUTES, key: str | None = None,
+                hot_track_rows: int | None = None,
+                bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Add the time bucket column used to split tracks; a no-op if it is present.
+
+    Buckets are ``bucket_minutes`` wide. With ``key`` and ``hot_track_rows``, a track
+    (rows sharing ``key``) with more than ``hot_track_rows`` rows gets buckets narrow
+    enough to hold about ``bucket_rows`` rows each on average, down to one second, so
+    even a track holding a large share of all rows is spread over many tasks. The table
+    of such tracks has at most (all rows / hot_track_rows) entries, a bound that makes
+    broadcasting it safe; it is joined without moving the rows.
+    """
     if BUCKET in rows.columns:
         return rows
-    return rows.withColumn(BUCKET, minute_bucket(ts, bucket_minutes))
+    if key is None or hot_track_rows is None:
+        return rows.withColumn(BUCKET, minute_bucket(ts, bucket_minutes))
+    hot = (rows.where(F.col(ts).isNotNull()).groupBy(key)
+               .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_t0"), F.max(ts).alias("_t1"))
+               .where(F.col("_n") > F.lit(hot_track_rows)))
+    span = epoch_seconds("_t1") - epoch_seconds("_t0") + F.lit(1)
+    dense = F.floor(span * F.lit(bucket_rows) / F.col("_n")).cast("long")
+    width = F.least(F.lit(bucket_minutes * 60).cast("long"), F.greatest(F.lit(1).cast("long"), dense))
+    widths = hot.select(key, width.alias("_width"))
+    fine = F.coalesce(F.floor(epoch_seconds(ts) / F.col("_width")).cast("long"),
+                      F.lit(NULL_BUCKET).cast("long"))
+    return (rows.join(F.broadcast(widths), key, "left")
+                .withColumn(BUCKET, F.when(F.col("_width").isNull(), minute_bucket(ts, bucket_minutes))
+                                     .otherwise(fine))
+                .drop("_width"))
 
 
 def step_stats_by_bucket(rows: DataFrame, keys: list[str], ts: str = "timestamp") -> DataFrame:

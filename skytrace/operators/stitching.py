@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 from skytrace.functions.columns import day_from_file_name
 from skytrace.operators.days import previous_day_of
 from skytrace.operators.sequence import BUCKET, with_bucket
-from skytrace.schema import DEFAULT_BUCKET_MINUTES
+from skytrace.schema import DEFAULT_BUCKET_MINUTES, DEFAULT_HOT_TRACK_ROWS
 
 SOURCE_DAY = "_source_day"
 
 
-def _prepared(points: DataFrame, bucket_minutes: int) -> DataFrame:
+def _prepared(points: DataFrame, bucket_minutes: int,
+              hot_track_rows: int | None = DEFAULT_HOT_TRACK_ROWS) -> DataFrame:
     pts = points.where(F.col("flight_id").isNotNull())
-    pts = with_bucket(pts, "timestamp", bucket_minutes)
+    pts = with_bucket(pts, "timestamp", bucket_minutes, "flight_id", hot_track_rows)
     return pts.withColumn(SOURCE_DAY, day_from_file_name("source_file"))
 
 
@@ -58,13 +59,14 @@ def flight_departure_days(points: DataFrame) -> DataFrame:
 
 
 def stitch_departure(points: DataFrame, newest_day: date | None, hold_back_last: bool = True,
-                     bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                     bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                     hot_track_rows: int | None = DEFAULT_HOT_TRACK_ROWS) -> DataFrame:
     """Reports of each flight from the files of its departure day and the next day.
 
     Returns the input columns plus ``track_date`` and the helper columns ``_bucket`` and
     ``_source_day``; rows stay partitioned by (flight_id, _bucket).
     """
-    pts = _prepared(points, bucket_minutes)
+    pts = _prepared(points, bucket_minutes, hot_track_rows)
     days = departure_days(pts, bucket_minutes)
     if hold_back_last and newest_day is not None:
         days = days.where(F.col("track_date") < F.lit(newest_day))
@@ -75,14 +77,16 @@ def stitch_departure(points: DataFrame, newest_day: date | None, hold_back_last:
 
 def lookahead_windows(points: DataFrame, days: list[date], hold_back_last: bool = True,
                       out: str = "track_date", keep_null_keys: bool = False,
-                      bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                      bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                      hot_track_rows: int | None = DEFAULT_HOT_TRACK_ROWS) -> DataFrame:
     """Each row of file D under window day D and under the source day before D.
 
     This is the pair of files (D, next file) that the day loop loads for day D. With
     ``hold_back_last`` the newest day gets no window of its own.
     """
     pts = points if keep_null_keys else points.where(F.col("flight_id").isNotNull())
-    pts = with_bucket(pts, "timestamp", bucket_minutes).withColumn(
+    key = None if keep_null_keys else "flight_id"
+    pts = with_bucket(pts, "timestamp", bucket_minutes, key, hot_track_rows).withColumn(
         SOURCE_DAY, day_from_file_name("source_file"))
     sd = F.col(SOURCE_DAY)
     own = F.when(sd != F.lit(days[-1]), sd) if (hold_back_last and days) else sd
@@ -91,7 +95,8 @@ def lookahead_windows(points: DataFrame, days: list[date], hold_back_last: bool
 
 
 def stitch_presence(points: DataFrame, days: list[date], hold_back_last: bool = True,
-                    bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                    bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                    hot_track_rows: int | None = DEFAULT_HOT_TRACK_ROWS) -> DataFrame:
     """Reports of each (day, flight) pair where the flight has a report timestamped on the day.
 
     Membership is decided per (day, flight, time bucket) and spread over the buckets of
@@ -99,7 +104,7 @@ def stitch_presence(points: DataFrame, days: list[date], hold_back_last: bool =
     filtered with a semi join on (track_date, flight_id, _bucket).
     """
     win = lookahead_windows(points, days, hold_back_last, "track_date",
-                            bucket_minutes=bucket_minutes)
+                            bucket_minutes=bucket_minutes, hot_track_rows=hot_track_rows)
     keys = ["track_date", "flight_id"]
     hits = (win.groupBy(*keys, BUCKET)
                .agg(F.bool_or(F.to_date("timestamp") == F.col("track_date")).alias("_hit"))

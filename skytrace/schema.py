@@ -15,6 +15,11 @@ DEFAULT_MAX_GAP = timedelta(minutes=10)
 # independent window partitions (see operators.sequence).
 DEFAULT_BUCKET_MINUTES = 60
 
+# A track with more reports than this gets narrower time buckets, sized so that a
+# bucket holds about DEFAULT_BUCKET_ROWS reports on average (see operators.sequence).
+DEFAULT_HOT_TRACK_ROWS = 2_000_000
+DEFAULT_BUCKET_ROWS = 100_000
+
 POINT_COLUMNS = [
     "flight_id", "timestamp", "latitude", "longitude", "altitude", "groundspeed",
     "track", "vertical_rate", "icao24", "callsign", "source_file", "source_row",

@@ -125,3 +125,29 @@ def test_file_order_gaps_do_not_depend_on_chunking(spark, sf001):
     args = (["track_date"], [SOURCE_DAY, "source_row"], "flight_id", td(minutes=10))
     assert normalized(adjacent_row_flags(moving, *args).collect()) == \
         normalized(adjacent_row_flags(moving, *args, chunk_rows=5).collect())
+
+
+def test_hot_tracks_get_finer_buckets_with_same_results(spark, sf01):
+    from skytrace.operators.cleaning import filter_moving
+    from skytrace.operators.sequence import BUCKET, drop_gapped, track_step_stats, with_bucket
+    moving = filter_moving(read_points(spark, sf01).where(F.col("flight_id").isNotNull()))
+    coarse = with_bucket(moving)
+    fine = with_bucket(moving, key="flight_id", hot_track_rows=1000, bucket_rows=2)
+    # The long flight is split into many more buckets than at the default width.
+    n_coarse = coarse.select("flight_id", BUCKET).distinct().count()
+    n_fine = fine.select("flight_id", BUCKET).distinct().count()
+    assert n_fine > n_coarse
+    assert normalized(track_step_stats(coarse, ["flight_id"]).collect()) == \
+        normalized(track_step_stats(fine, ["flight_id"]).collect())
+    gap = timedelta(minutes=10)
+    assert normalized(drop_gapped(coarse, ["flight_id"], gap).drop(BUCKET).collect()) == \
+        normalized(drop_gapped(fine, ["flight_id"], gap).drop(BUCKET).collect())
+
+
+def test_clean_tracks_with_hot_track_splitting(spark, sf001):
+    pts = read_points(spark, sf001)
+    days = source_days(pts)
+    for attribution in ("departure", "presence"):
+        base = clean_tracks(pts, days=days, attribution=attribution, hot_track_rows=None)
+        split = clean_tracks(pts, days=days, attribution=attribution, hot_track_rows=50)
+        assert normalized(base.collect()) == normalized(split.collect())
