@@ -63,13 +63,13 @@ def duck_rows(sql: str, sf_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, rel.fetchall()
 
 
-def _norm(v):
+def _norm(v, rounded: bool = True):
     if v is None:
         return ("0null",)
     if isinstance(v, float):
         if math.isnan(v):
             return ("1nan",)
-        return ("2num", float(f"{v:.8g}"))
+        return ("2num", float(f"{v:.8g}") if rounded else v)
     if isinstance(v, bool):
         return ("3bool", v)
     if isinstance(v, int):
@@ -77,11 +77,11 @@ def _norm(v):
     if isinstance(v, timedelta):
         return ("4td", v.total_seconds())
     if isinstance(v, (list, tuple)):
-        return ("5seq", tuple(_norm(x) for x in v))
+        return ("5seq", tuple(_norm(x, rounded) for x in v))
     if isinstance(v, dict):
-        return ("5seq", tuple(_norm(x) for x in v.values()))
+        return ("5seq", tuple(_norm(x, rounded) for x in v.values()))
     if hasattr(v, "asDict"):
-        return ("5seq", tuple(_norm(x) for x in v))
+        return ("5seq", tuple(_norm(x, rounded) for x in v))
     if isinstance(v, (datetime, date)):
         return ("7dt", v.isoformat())
     return ("8s", str(v))
@@ -96,7 +96,23 @@ def assert_same(spark_df, sql: str, sf_dir: str):
     """The Spark result and the DuckDB statement agree as multisets of rows, column by column."""
     cols, expected = duck_rows(sql, sf_dir)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    got = normalized(spark_df.collect())
-    want = normalized(expected)
+    got = _paired(spark_df.collect())
+    want = _paired(expected)
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    for g, w in zip(got, want):
+        assert _same(g, w), (g, w)
+
+
+def _paired(rows) -> list[tuple]:
+    """Rows at full precision, in the order of their rounded form (so equal rows line up)."""
+    keyed = [(tuple(_norm(v) for v in r), tuple(_norm(v, rounded=False) for v in r)) for r in rows]
+    return [full for _, full in sorted(keyed, key=lambda kv: kv[0])]
+
+
+def _same(a, b) -> bool:
+    """Equal values; floats within a relative 1e-9, which absorbs summation order only."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
