@@ -25,8 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{step}")
         return spark.read.parquet(f"{folder}/{step}")
 
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
+    def unsettled(df: DataFrame) -> int:
+        """Nodes that keep the edges from being stars: with two links up, or links up and down."""
+        ends = df.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            df.select("b", F.lit(0), F.lit(1)))
+        return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 AND up > 0").count()
 
     def to_smallest(pairs: DataFrame) -> DataFrame:
         """Pairs (node, neighbour): link each neighbour to the smallest node around."""
@@ -36,19 +39,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     now = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                               F.least("a", "b").alias("b")).distinct(), 0)
-    before, step = state(now), 0
-    while before[0]:
+    step = 0
+    while unsettled(now):
         both = now.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
             now.select(F.col("b").alias("u"), F.col("a").alias("v")))
         large = to_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        large = large.distinct()
         small = to_smallest(large)
         now = stored(small.select(F.col("v").alias("a"), F.col("least").alias("b"))
                      .union(small.select(F.col("u").alias("a"), F.col("least").alias("b")))
                      .where("a <> b").distinct(), step := step + 1)
-        after = state(now)
-        if after == before:
-            break
-        before = after
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

@@ -71,8 +71,8 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between sets of which 100 * overlap >= ``percent`` * union: enough to connect all.
+def connected_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Label non-empty sets that links connect alike; a link is 100 * overlap >= ``percent`` * union.
 
     A pair whose sets are already connected by other links is not counted out. Shingles are
     tried from the rarest on; sets that share none of their first ones can't link.
@@ -93,7 +93,6 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
     component = np.arange(len(rows))
     marked = np.zeros(len(count), bool)
-    links = []
     for x in range(len(rows)):
         columns = column[early[early_start[x]:early_start[x + 1]]]
         columns = columns[count[columns] > 1]
@@ -111,12 +110,13 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             overlap = np.add.reduceat(marked[entries].astype(np.int64), np.concatenate([[0], np.cumsum(size[now])[:-1]]))
             for y in now[overlap * (100 + percent) >= percent * (size[now] + size[x])].tolist():
                 if component[y] != component[x]:
-                    links.append((order[x], order[y]))
                     component[component == component[x]] = component[y]
             other = other[component[other] != component[x]]
             batch = 256
         marked[column[start[x]:start[x + 1]]] = False
-    return links
+    labels = np.empty(len(rows), np.int64)
+    labels[order] = component
+    return labels
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -160,16 +160,19 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
                 for k, shingles in enumerate(shingle_sets(data, at, width)):
                     if table["set_id"][first + k].as_py() == set_id(shingles):  # else a row with a repeated id
                         sets[set_id(shingles)] = shingles
-            keys = list(sets)
-            links = linked_rows(list(sets.values()), percent) if keys else []
-            yield pa.RecordBatch.from_arrays([pa.array([keys[a] for a, _ in links], pa.binary()),
-                                              pa.array([keys[b] for _, b in links], pa.binary())], ["a", "b"])
+            centers, links = {}, []
+            if sets:
+                for key, label in sorted(zip(sets, connected_sets(list(sets.values()), percent).tolist())):
+                    if centers.setdefault(label, key) != key:
+                        links.append((key, centers[label]))
+            yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.binary()),
+                                              pa.array([b for _, b in links], pa.binary())], ["a", "b"])
 
     sets = stored(docs.mapInArrow(summarize, "doc_id long, text_hash long, n_shingles long, set_id binary, short_id long"),
                   "sets")
     of_signature = Window.partitionBy("signature").orderBy("short_id")
     met = (docs.select("text").mapInArrow(sign, "signature long, short_id long")
-           .withColumn("b", F.lag("short_id").over(of_signature)).select(F.col("short_id").alias("a"), "b").where("a <> b"))
+           .withColumn("b", F.first("short_id").over(of_signature)).select(F.col("short_id").alias("a"), "b").where("a <> b"))
     groups = connected_components(met.distinct()).withColumnRenamed("node", "short_id")
 
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
