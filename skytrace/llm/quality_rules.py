@@ -53,11 +53,10 @@ def measures(docs: DataFrame, text: str = "text", window: int = 5) -> DataFrame:
     """
     body = F.coalesce(F.col(text), F.lit(""))
     count = lambda characters: F.length(body) - F.length(F.translate(body, characters, ""))
-    stop = F.array(*[F.lit(w) for w in dict.fromkeys(STOP_WORDS)])
     taken = set(docs.columns)
     name = lambda base: next(n for n in (base + "_" * k for k in range(99)) if n not in taken)
     words, windows, ordered, at = map(name, ("_words", "_windows", "_ordered", "_at"))
-    lines = F.filter(F.split(body, "\n"), lambda line: F.trim(F.translate(line, WHITE_SPACE, "")) != "")
+    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     with_words = docs.withColumn(words, F.filter(F.split(body, r"[\x20\x09-\x0D]+"), lambda w: w != ""))
     n = F.size(words)
     hashed = F.when(n >= window, F.transform(
@@ -81,7 +80,7 @@ def measures(docs: DataFrame, text: str = "text", window: int = 5) -> DataFrame:
         "word_chars": F.length(body) - count(WHITE_SPACE),
         "n_symbols": count(SYMBOLS),
         "n_exclamations": count("!"),
-        "n_stop_words": F.size(F.filter(F.col(words), lambda w: F.array_contains(stop, F.lower(w)))),
+        "n_stop_words": F.size(F.filter(F.col(words), lambda w: F.lower(w).isin(*dict.fromkeys(STOP_WORDS)))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),

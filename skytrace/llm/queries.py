@@ -29,8 +29,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from every document."""
-    docs = read_table(spark, data_dir, "documents")
-    mixed = mixing.mix_sources(docs.select("doc_id", "source", "text"), F.regexp_count("text", F.lit(WORD)))
+    folder = new_run_dir(spark, "document-sizes")
+    read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("size")).write.parquet(folder)
+    mixed = mixing.mix_sources(spark.read.parquet(folder).withColumnRenamed("size", "words"), F.col("words"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -11,10 +12,11 @@ import numpy as np
 #: The tokenizer's split pattern never lets a token run from a visible character into white
 #: space, so a text may be cut before every white space that follows a visible character.
 _UNITS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: Nor does a token run from a letter into punctuation, which makes units repeat more often.
-#: (Not for texts with special tokens, whose names hold both.)
-_FINE_UNITS = re.compile(r"[^\S\x1c-\x1f]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-&(-/:-@\[-`{-~])|" + _UNITS.pattern)
-_MAX_CACHED = 1_000_000
+#: ASCII punctuation but for the apostrophe, which can start a token with letters.
+_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: White space before a space: there the space is no safe cut.
+_OTHER_CUTS = re.compile(r"[^\S\x1c-\x1f] ")
+_MAX_CACHED = 400_000
 #: Byte-level vocabularies write a byte as the character of its number, or, where that isn't
 #: printable, as the next free character from 256 on.
 _SHOWN = {byte: chr(256 + k) for k, byte in enumerate([*range(33), *range(127, 161), 173])}
@@ -35,29 +37,47 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # by any other piece of text
+        self.letters: dict[str, bytes] = {}  # by word of letters only, after a space
+        self.after_space: dict[str, bytes] = {}  # by word with its punctuation
         self._token_bytes: list[bytes] | None = None
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
-        units = [(_UNITS if any(name in text for name in self.special) else _FINE_UNITS).findall(text)
-                 for text in texts]
-        missing = set().union(*units).difference(self.known)
-        if len(self.known) + len(missing) > _MAX_CACHED:
+        """Ids of many texts; most are cut at their spaces, which is fastest."""
+        cut = [[] if _OTHER_CUTS.search(text) else text.split(" ") for text in texts]
+        firsts = self._encode_units([words.pop(0) if words else text for text, words in zip(texts, cut)])
+        if len(self.after_space) > 2 * _MAX_CACHED:
+            self.after_space.clear()
+        self._learn(list(set().union(*cut).difference(self.after_space)))
+        get = self.after_space.__getitem__
+        return [first + b"".join(map(get, words)) for first, words in zip(firsts, cut)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Ids of words that follow a space: letters and punctuation never share a token."""
+        if len(self.letters) > _MAX_CACHED:
+            self.letters.clear()
+        bare = [word.rstrip(_PUNCTUATION) for word in words]
+        tokenize, space = self.tokenizer.model.tokenize, _SHOWN[32]
+        for letters in set(bare).difference(self.letters):
+            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
+                shown = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_SHOWN)
+                self.letters[letters] = array("I", [token.id for token in tokenize(space + shown)]).tobytes()
+        ids = list(map(self.letters.get, bare))
+        ends = {word[len(letters):] for word, letters, of in zip(words, bare, ids) if of}
+        end_ids = dict(zip(ends, self._encode_units(list(ends))))
+        self.after_space.update((word, of + end_ids[word[len(letters):]]) for word, letters, of in zip(words, bare, ids) if of)
+        others = [word for word, of in zip(words, ids) if not of]
+        self.after_space.update(zip(others, self._encode_units([" " + word for word in others])))
+
+    def _encode_units(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > _MAX_CACHED:
             self.known.clear()
-            missing = set().union(*units)
-        mixed = []
-        for unit in missing:
-            letters = unit[1:] if unit[0] == " " else unit
-            if letters.isalpha() and max(letters) < "\u0250":  # surely one word of the pattern
-                found = self.tokenizer.model.tokenize(unit.encode().decode("latin-1").translate(_SHOWN))
-                self.known[unit] = np.array([token.id for token in found], "<u4").tobytes()
-            else:
-                mixed.append(unit)
-        for start in range(0, len(mixed), 4096):
-            part = mixed[start:start + 4096]
+        units = [_UNITS.findall(text) for text in texts]
+        missing = list(set().union(*units).difference(self.known))
+        for start in range(0, len(missing), 4096):
+            part = missing[start:start + 4096]
             for unit, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[unit] = np.array(found.ids, "<u4").tobytes()
+                self.known[unit] = array("I", found.ids).tobytes()
         get = self.known.__getitem__
         return [b"".join(map(get, of_text)) for of_text in units]
 
