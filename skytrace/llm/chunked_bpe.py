@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.llm.hashing import prefix_sums, range_hashes, text_runs
+from skytrace.llm.hashing import prefix_sums, text_runs, window_hashes
 from skytrace.llm.membership import BITS, bitmap
 from skytrace.llm.tokens import Encoder, encoder
 from skytrace.sources.tables import new_run_dir
@@ -35,8 +35,7 @@ def chunks(column: pa.Array) -> Iterator[list[bytes]]:
     for _, data, offsets in text_runs(column):
         ends = np.empty(0, np.int64)
         if len(data) > WINDOW_BYTES:
-            start = np.arange(len(data) - WINDOW_BYTES)
-            cut = range_hashes(prefix_sums(data), start, start + WINDOW_BYTES) % np.uint64(MEAN_CHUNK_BYTES) == 0
+            cut = window_hashes(prefix_sums(data), WINDOW_BYTES)[:-1] < np.uint64((1 << 64) // MEAN_CHUNK_BYTES)
             cut[1:] &= ~cut[:-1]  # in a run of equal bytes only the first position counts
             ends = np.flatnonzero(cut & (data[WINDOW_BYTES:] & 0xC0 != 0x80)) + WINDOW_BYTES
             text = np.searchsorted(offsets, ends, side="right") - 1

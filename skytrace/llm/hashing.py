@@ -24,7 +24,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def text_runs(column: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_runs(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Split a string column into runs of rows of about ``max_bytes`` (a longer text alone).
 
     Yields the first row, the texts' bytes and the rows' offsets in them; null is empty.
@@ -53,7 +53,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
-        size = max(n, 1 << 21)
+        size = max(n, 1 << 20)
         for k, base in enumerate((_BASE, _INVERSE)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
@@ -75,6 +75,12 @@ def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
+def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all ``width``-byte windows; only their upper bits are well spread."""
+    _, inverse = _power_tables(len(sums))
+    return (sums[width:] - sums[:-width]) * inverse[:len(sums) - width]
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased (A-Z) words of all texts, and each text's offsets in them."""
     word = np.zeros(len(data) + 1, bool)

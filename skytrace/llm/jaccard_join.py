@@ -25,7 +25,7 @@ from skytrace.llm.streams import whole_groups
 from skytrace.sources.tables import new_run_dir
 
 #: Shingles in a block of rows; a task holds two blocks of one group at a time.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 
 def set_id(shingles: np.ndarray) -> bytes:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytrace.llm.hashing import mix, prefix_sums, range_hashes, text_runs
+from skytrace.llm.hashing import mix, prefix_sums, range_hashes, text_runs, window_hashes
 from skytrace.llm.membership import bitmap, may_contain
 from skytrace.llm.streams import whole_groups
 from skytrace.sources.tables import new_run_dir
@@ -42,8 +42,8 @@ def anchored_strings(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH
     if len(data) < length:
         return tuple(np.empty(0, np.int64) for _ in range(4)) + tuple(np.empty(0, np.uint64) for _ in range(2))
     sums = prefix_sums(data)
-    start = np.arange(len(data) - anchor + 1)
-    least = (range_hashes(sums, start, start + anchor) & np.uint64(0xFFFFFFFF << 32)) | start.astype(np.uint64)
+    least = window_hashes(sums, anchor) & np.uint64(0xFFFFFFFF << 32)
+    least |= np.arange(len(least), dtype=np.uint64)
     width, step = length - anchor + 1, 1
     while step * 2 <= width:
         least = np.minimum(least[:-step], least[step:])
@@ -152,7 +152,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 [pa.array(table["document"].to_numpy()[row]), pa.array((first[row] + start).astype(np.int32)),
                  pa.array(count.astype(np.int32))], ["document", "first", "count"])
 
-    def window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 data = np.frombuffer(batch["bytes"][k].as_py(), np.uint8)
@@ -166,7 +166,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     span = "document long, first int, count int"
     lined_up = (cut.where(F.col("kinds") <= LARGE_GROUP).repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(compare, span))
-    windows = cut.where(F.col("kinds") > LARGE_GROUP).mapInArrow(window_hashes, "document long, first int, window long")
+    windows = cut.where(F.col("kinds") > LARGE_GROUP).mapInArrow(hash_windows, "document long, first int, window long")
     several = windows.groupBy("window").count().where("count > 1").select("window")
     one_by_one = windows.join(several, "window").select("document", "first", F.lit(1).alias("count"))
     return found.where("copied").select("document", "first", "count").union(lined_up).union(one_by_one)

@@ -16,7 +16,7 @@ _UNITS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: White space before a space: there the space is no safe cut.
 _OTHER_CUTS = re.compile(r"[^\S\x1c-\x1f] ")
-_MAX_CACHED = 400_000
+_MAX_CACHED = 200_000
 #: Byte-level vocabularies write a byte as the character of its number, or, where that isn't
 #: printable, as the next free character from 256 on.
 _SHOWN = {byte: chr(256 + k) for k, byte in enumerate([*range(33), *range(127, 161), 173])}
