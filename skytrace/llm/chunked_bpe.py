@@ -27,6 +27,7 @@ WINDOW_BYTES = 32
 #: One position in so many ends a chunk.
 MEAN_CHUNK_BYTES = 2048
 _SETTLED = re.compile(r"(?<=[\S\x1c-\x1f])[^\S\x1c-\x1f]")
+_ENCODED = "doc_id long, ids binary, text string"
 _PIECE = "ids binary, head string, tail string, n_head int, n_tail int"
 
 
@@ -83,8 +84,16 @@ def join_pieces(of: Encoder, pieces: list[tuple]) -> bytes:
     return b"".join([*out, of.encode(waiting)])
 
 
+def _encoded(doc_ids: pa.Array, ids: list[bytes], of: Encoder) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([doc_ids, pa.array(ids, pa.binary()), pa.array(map(of.decode, ids), pa.string())],
+                                      ["doc_id", "ids", "text"])
+
+
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Token ids of every text: doc_id and ids (little-endian unsigned 32-bit integers).
+    """Token ids of every text and what they decode to: doc_id, ids and text.
+
+    ``ids`` are little-endian unsigned 32-bit integers. Decoding takes place where the ids
+    arise, so that a task needs one Python worker with one vocabulary.
 
     ``docs`` has doc_id and text; a null text counts as empty, repeated rows are repeated in
     the result. Texts without shared chunks are encoded where they are read. Of the others
@@ -115,7 +124,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 alone = [not has_shared([chunk_id(c) for c in text]) for text in chunks(rows["text"])]
                 rows = rows.filter(pa.array(alone, pa.bool_()))
                 ids = encoder(tokenizer).encode_all([text or "" for text in rows["text"].to_pylist()])
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                yield _encoded(rows["doc_id"], ids, encoder(tokenizer))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("document", pa.binary()), ("place", pa.int32()),
@@ -155,8 +164,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
             places = [list(same) for _, same in groupby(of_document, lambda row: row["place"])]
             ids = join_pieces(encoder(tokenizer), [tuple(same[0][n] for n in names) for same in places])
             doc_id, copies = places[0][0]["doc_id"], len(places[0])  # repeated rows
-            yield pa.RecordBatch.from_arrays([pa.array([doc_id] * copies, pa.int64()),
-                                              pa.array([ids] * copies, pa.binary())], ["doc_id", "ids"])
+            yield _encoded(pa.array([doc_id] * copies, pa.int64()), [ids] * copies, encoder(tokenizer))
 
     docs.mapInArrow(split, f"doc_id long, document binary, place int, chunk binary, text binary, {_PIECE}"
                     ).write.parquet(f"{folder}/pieces")
@@ -167,16 +175,13 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     placed = (pieces.where("chunk IS NOT NULL").select("doc_id", "document", "place", "chunk").join(once, "chunk")
               .select(*fields).union(pieces.where("chunk IS NULL").select(*fields)))
     joined = placed.repartition("document").sortWithinPartitions("document", "place")
-    return docs.mapInArrow(encode_alone, "doc_id long, ids binary").union(
-        joined.mapInArrow(join_all, "doc_id long, ids binary"))
+    return docs.mapInArrow(encode_alone, _ENCODED).union(joined.mapInArrow(join_all, _ENCODED))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Add the text that a document's ids stand for, special tokens included."""
+    """Texts of stored ids (doc_id, ids), special tokens included."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [encoder(tokenizer).decode(ids) for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
-                                             ["doc_id", "ids", "text"])
+            yield _encoded(batch["doc_id"], batch["ids"].to_pylist(), encoder(tokenizer))
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, _ENCODED)

@@ -25,7 +25,7 @@ from skytrace.llm.streams import whole_groups
 from skytrace.sources.tables import new_run_dir
 
 #: Shingles in a block of rows; a task holds two blocks of one group at a time.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 2_000_000
 
 
 def set_id(shingles: np.ndarray) -> bytes:
@@ -154,7 +154,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
                                                      ["signature", "short_id"])
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "block", "n_shingles", BLOCK_SHINGLES):
+        for table in whole_groups(batches, "block", "n_shingles", BLOCK_SHINGLES // 2):
             sets = {}
             for first, data, at in text_runs(table["text"]):
                 for k, shingles in enumerate(shingle_sets(data, at, width)):
