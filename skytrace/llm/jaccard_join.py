@@ -5,6 +5,8 @@ are counted only for rows that can reach the threshold by their sizes. Which row
 block follows from the same size bound. Two linked sets differ in at most d shingles, so if
 the shingles are dealt into more than d parts by their hashes, at least one part is the same
 in both. Documents that share such a part form a group; every group's rows are multiplied.
+Passages that very many documents quote would tie unlike documents into one group, so
+frequent shingles are left out of the parts wherever a document has enough others.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from skytrace.sources.tables import new_run_dir
 
 #: Shingles in a block of rows; a task holds two blocks of one group at a time.
 BLOCK_SHINGLES = 2_000_000
+#: Counters of shingles, by hash; a power of two.
+COUNTERS = 1 << 19
 
 
 def set_id(shingles: np.ndarray) -> bytes:
@@ -41,34 +45,91 @@ def _levels(percent: int) -> np.ndarray:
     """First set size of every size class; linked sets are in the same or neighbouring classes."""
     first = [1]
     while first[-1] < 1 << 40:
-        first.append(max(first[-1] * 3 // 2, first[-1] * 100 // percent) + 1)
+        first.append(first[-1] * 100 // percent + 1)
     return np.array(first)
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of parts of a set, of which any set linked to it, unless equal, shares one.
+def levels_of(n: int, percent: int) -> list[tuple[int, int]]:
+    """Where a set of ``n`` shingles meets others: its size class, and the one below if in reach.
 
-    Sets differ in at most ``most`` shingles if they link, so of more than ``most`` parts one
-    is equal. A part without shingles says little and is left out, unless the others are too
-    few to be sure of an equal one.
+    With each comes the number of shingles in which sets that link there differ at most.
     """
-    n, first, found = len(shingles), _levels(percent), []
+    first = _levels(percent)
     own = int(np.searchsorted(first, n, side="right")) - 1
-    for level in (own, own - 1):
-        largest = int(first[level + 1]) - 1 if level >= 0 else 0
-        most = largest * (100 - percent) // percent
-        if level < 0 or most == 0 or n * percent > 100 * largest and level < own:
-            continue
-        parts = most + 3 + (most // 16 if most > 16 else most)
-        part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)  # ascending, as the hashes are
+    largest = {level: int(first[level + 1]) - 1 for level in (own, own - 1) if level >= 0}
+    most = {level: size * (100 - percent) // percent for level, size in largest.items()}
+    return [(level, most[level]) for level, size in largest.items()
+            if most[level] and (level == own or n * percent <= 100 * size)]
+
+
+def _node(short_id: int, level: int) -> int:
+    """Key of a set in a size class."""
+    return int.from_bytes(blake2b(b"%d %d" % (short_id, level), digest_size=8).digest(), "little", signed=True)
+
+
+def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """Which of ``COUNTERS`` counters stand out, having 50 and twice the median at least.
+
+    Every shingle of every text counts towards one of them. Only the array of fixed size is
+    fetched. It steers which documents are compared and has no part in what links them.
+    """
+    ranges = 64
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, data, at in text_runs(batch["text"]):
+                for shingles in shingle_sets(data, at, width):
+                    np.add.at(total, _counter(shingles), 1)
+        parts = [part.astype("<u4").tobytes() for part in total.reshape(ranges, -1)]
+        yield pa.RecordBatch.from_pydict({"part": list(range(ranges)), "counts": parts})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
+                total[part] = total.get(part, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"part": pa.array(total, pa.int64()),
+                                          "counts": pa.array([c.tobytes() for c in total.values()], pa.binary())})
+
+    counted = texts.mapInArrow(count, "part long, counts binary").repartition(ranges, "part").mapInArrow(
+        add, "part long, counts binary")
+    total = np.zeros((ranges, COUNTERS // ranges), np.int64)
+    for row in counted.collect():
+        total[row.part] = np.frombuffer(row.counts, np.int64)
+    return total.ravel() >= max(50, 2 * np.median(total))
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def signatures(shingles: np.ndarray, percent: int, frequent: np.ndarray) -> dict[int, np.ndarray]:
+    """By size class, hashes of parts of a set: sets that link, unless equal, share one in some class.
+
+    Sets that link differ in at most ``most`` shingles, also without the ``frequent`` ones.
+    Of more than ``most`` non-empty parts at least one is equal in both. A set with too few
+    such parts of rare shingles has, besides them, parts of all its shingles, and those that
+    are empty if need be: two such sets meet there.
+    """
+    rare = shingles[~frequent[_counter(shingles)]]
+
+    def hashed(of: np.ndarray, parts: int, kind: int, least: int) -> np.ndarray:
+        part = ((of >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)  # ascending, as the hashes are
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-        sums = np.add.reduceat(mix(shingles), starts)
-        names = part[starts]
-        if len(starts) <= most:
+        names, sums = part[starts], np.add.reduceat(mix(of), starts) if len(of) else of
+        if len(starts) < least:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), names)
             names, sums = np.concatenate([names, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
-        found.append(mix(sums + mix(names + np.uint64(level << 40))))
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+        return mix(sums + mix(names + np.uint64(kind << 40)))
+
+    found = {}
+    for level, most in levels_of(len(shingles), percent):
+        parts = most + 3 + (most // 5 if most > 16 else most)
+        found[level] = hashed(rare, parts, 2 * level, 0)
+        if len(found[level]) <= most:
+            found[level] = np.concatenate([found[level], hashed(shingles, parts, 2 * level + 1, most + 1)])
+    return found
 
 
 def connected_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -139,19 +200,21 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
         for batch in batches:
             sets = [(len(s), set_id(s)) for _, data, at in text_runs(batch["text"]) for s in shingle_sets(data, at, width)]
             size, key = zip(*sets) if sets else ((), ())
+            nodes = [[_node(_short(k), level) for level, _ in levels_of(n, percent)] if n else [] for n, k in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_hash"], pa.array(size, pa.int64()), pa.array(key, pa.binary()),
-                 pa.array(map(_short, key), pa.int64())], ["doc_id", "text_hash", "n_shingles", "set_id", "short_id"])
+                 pa.array(nodes, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "set_id", "nodes"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, at in text_runs(batch["text"]):
                 sets = {set_id(s): s for s in shingle_sets(data, at, width) if len(s)}
-                signed = [signatures(s, percent) for s in sets.values()]
+                signed = [(_node(_short(key), level), found) for key, s in sets.items()
+                          for level, found in signatures(s, percent, frequent.value).items()]
                 if signed:
-                    ids = np.repeat(np.array([_short(k) for k in sets], np.int64), [len(s) for s in signed])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signed).view(np.int64)), pa.array(ids)],
-                                                     ["signature", "short_id"])
+                    nodes = np.repeat(np.array([node for node, _ in signed]), [len(found) for _, found in signed])
+                    hashes = np.concatenate([found for _, found in signed]).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(nodes)], ["signature", "node"])
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block", "n_shingles", BLOCK_SHINGLES // 2):
@@ -168,18 +231,19 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
             yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.binary()),
                                               pa.array([b for _, b in links], pa.binary())], ["a", "b"])
 
-    sets = stored(docs.mapInArrow(summarize, "doc_id long, text_hash long, n_shingles long, set_id binary, short_id long"),
+    sets = stored(docs.mapInArrow(summarize, "doc_id long, text_hash long, n_shingles long, set_id binary, nodes array<long>"),
                   "sets")
-    of_signature = Window.partitionBy("signature").orderBy("short_id")
-    met = (docs.select("text").mapInArrow(sign, "signature long, short_id long")
-           .withColumn("b", F.first("short_id").over(of_signature)).select(F.col("short_id").alias("a"), "b").where("a <> b"))
-    groups = connected_components(met.distinct()).withColumnRenamed("node", "short_id")
+    frequent = spark.sparkContext.broadcast(frequent_shingles(docs.select("text"), width))
+    of_signature = Window.partitionBy("signature").orderBy("node")
+    met = (docs.select("text").mapInArrow(sign, "signature long, node long")
+           .withColumn("b", F.first("node").over(of_signature)).select(F.col("node").alias("a"), "b").where("a <> b"))
+    groups = connected_components(met)
 
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    one_each = (sets.where("n_shingles > 0").groupBy("set_id", "short_id")
-                .agg(F.min(place).alias("place"), F.max("n_shingles").alias("n_shingles"))
+    one_each = (sets.where("n_shingles > 0").groupBy("set_id")
+                .agg(F.min(place).alias("place"), F.max("n_shingles").alias("n_shingles"), F.first("nodes").alias("nodes"))
                 .withColumn("doc_id", F.col("place.doc_id")))
-    rows = stored(one_each.join(groups, "short_id"), "rows")
+    rows = stored(one_each.withColumn("node", F.explode("nodes")).drop("nodes").join(groups, "node"), "rows")
     blocks = rows.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     # Each row meets the rows of every block of its group.
     own, other = F.pmod(F.xxhash64("set_id"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
