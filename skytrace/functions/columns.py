@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Daily file names look like 2023-04-03.parquet: an ISO date, then a lower-case suffix.
-DAILY_FILE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.parquet$"
+DAILY_FILE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.parquet\z"
 
 # Bucket id given to rows without a timestamp; sorts before every real bucket.
 NULL_BUCKET = -(2 ** 62)
@@ -25,11 +25,12 @@ def _col(c: str | Column) -> Column:
 def day_from_file_name(name: str | Column) -> Column:
     """Date encoded in a file name: the text before the first dot, as an ISO date.
 
-    A plain cast, cheap enough for every report row; under ANSI mode (Spark's default)
-    a name whose prefix is not a date makes the query fail, as a bad daily file name
-    should. ``strict_day_from_file_name`` also rejects non-padded forms like 2023-4-3.
+    A cast of texts as long as ``yyyy-MM-dd``, cheap enough for every report row; under ANSI
+    mode (Spark's default) any other name makes the query fail, as a bad daily file name
+    should, and partial dates like 2023-04 are no exception.
     """
-    return F.substring_index(_col(name), ".", 1).cast("date")
+    text = F.substring_index(_col(name), ".", 1)
+    return F.when(F.length(text) == 10, text).otherwise(F.concat(F.lit("not a daily file: "), text)).cast("date")
 
 
 def strict_day_from_file_name(name: str | Column) -> Column:
@@ -93,11 +94,6 @@ def interval_seconds(iv: str | Column) -> Column:
             + F.extract(F.lit("SECOND"), x).cast("double"))
 
 
-def interval_literal(delta: timedelta) -> Column:
-    """A Python timedelta as a day-time interval literal, exact to the microsecond."""
-    return F.lit(delta)
-
-
 def time_of_day(ts: str | Column) -> Column:
     """Hour and minute of a timestamp as HH:mm (24-hour clock)."""
     return F.date_format(_col(ts), "HH:mm")

@@ -43,7 +43,8 @@ def filter_on_date(points: DataFrame, day: date, ts: str = "timestamp") -> DataF
 def stitch_tracks(points: DataFrame, *, attribution: str = "departure",
                   hold_back_last: bool = True, days: list[date] | None = None,
                   bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
-                  hot_track_rows: int | None = DEFAULT_HOT_TRACK_ROWS) -> DataFrame:
+                  hot_track_rows: int | None = DEFAULT_HOT_TRACK_ROWS,
+                  history: DataFrame | None = None) -> DataFrame:
     """Reports grouped into tracks with their ``track_date``, before any quality filter.
 
     The result keeps the helper columns ``_bucket`` and ``_source_day``; ``clean_tracks``
@@ -56,7 +57,7 @@ def stitch_tracks(points: DataFrame, *, attribution: str = "departure",
     if not days:
         return _empty_like(points)
     if attribution == "departure":
-        return stitch_departure(points, days[-1], hold_back_last, bucket_minutes, hot_track_rows)
+        return stitch_departure(points, days[-1], hold_back_last, bucket_minutes, hot_track_rows, history=history)
     return stitch_presence(points, days, hold_back_last, bucket_minutes, hot_track_rows)
 
 
@@ -91,17 +92,19 @@ def clean_tracks(points: DataFrame, *, max_gap: timedelta = DEFAULT_MAX_GAP,
                  attribution: str = "departure", gap_order: str = "event_time",
                  hold_back_last: bool = True, days: list[date] | None = None,
                  bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
-                 hot_track_rows: int | None = DEFAULT_HOT_TRACK_ROWS) -> DataFrame:
+                 hot_track_rows: int | None = DEFAULT_HOT_TRACK_ROWS,
+                 history: DataFrame | None = None) -> DataFrame:
     """The cleaning stage: input columns unchanged plus ``track_date``.
 
     ``days`` are the sorted source days (one per daily file); they are read from the
-    data when not given.
+    data when not given. ``history`` (flight_id, timestamp of all files) is needed for
+    departure days when ``points`` holds only some of the files.
     """
     require_columns(points, REQUIRED_POINT_TYPES, "points")
     columns = list(points.columns)
     stitched = stitch_tracks(points, attribution=attribution, hold_back_last=hold_back_last,
                              days=days, bucket_minutes=bucket_minutes,
-                             hot_track_rows=hot_track_rows)
+                             hot_track_rows=hot_track_rows, history=history)
     kept = clean_moving_tracks(stitched, attribution=attribution, gap_order=gap_order,
                                max_gap=max_gap)
     return public_columns(kept, columns)

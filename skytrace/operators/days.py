@@ -9,16 +9,6 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.columns import day_from_file_name
 
-# A daily layout has one file per day; a listing this long is not a day index.
-MAX_DAYS = 100_000
-
-
-def with_source_day(points: DataFrame, source: str = "source_file",
-                    out: str = "source_date") -> DataFrame:
-    """Add the date of the daily file each row arrived in (text before the first dot)."""
-    return points.withColumn(out, day_from_file_name(source))
-
-
 def source_days(points: DataFrame, source: str = "source_file") -> list[date]:
     """Sorted distinct days of the daily files that hold the points.
 
@@ -26,12 +16,8 @@ def source_days(points: DataFrame, source: str = "source_file") -> list[date]:
     narrow scan of a dictionary-encoded column; the result has one entry per file.
     """
     names = points.select(source).where(F.col(source).isNotNull()).distinct()
-    rows = (names.select(day_from_file_name(source).alias("d")).distinct()
-                 .orderBy("d").limit(MAX_DAYS + 1).collect())
-    days = [r["d"] for r in rows]
-    if len(days) > MAX_DAYS:
-        raise ValueError(f"more than {MAX_DAYS} distinct source days; not a daily file layout")
-    return days
+    rows = names.select(day_from_file_name(source).alias("d")).distinct().collect()
+    return sorted(r["d"] for r in rows)
 
 
 def previous_day_of(day_col: Column, days: list[date]) -> Column:
@@ -42,13 +28,3 @@ def previous_day_of(day_col: Column, days: list[date]) -> Column:
     for prev, cur in zip(days, days[1:]):
         pairs += [F.lit(cur), F.lit(prev)]
     return F.element_at(F.create_map(*pairs), day_col)
-
-
-def next_day_of(day_col: Column, days: list[date]) -> Column:
-    """For a source day, the next source day in ``days`` (null for the last)."""
-    if len(days) < 2:
-        return F.lit(None).cast("date")
-    pairs = []
-    for cur, nxt in zip(days, days[1:]):
-        pairs += [F.lit(cur), F.lit(nxt)]
-    return F.element_at(F.create_map(*pairs), day_col)

@@ -49,14 +49,14 @@ def daily_files(objects: DataFrame, name: str = "object_name") -> DataFrame:
 
 
 def discover_partitions(objects: DataFrame, name: str = "object_name") -> DataFrame:
-    """Daily files with their day, the next file's day and their position in day order.
+    """Daily files with their day, the next later day and their position in day order.
 
-    The window runs over the listing, one row per file.
+    The windows run over the listing, one row per file.
     """
     files = daily_files(objects, name)
-    w = Window.orderBy("day", name)
-    return files.select(name, "day", F.lead("day").over(w).alias("next_day"),
-                        F.row_number().over(w).cast("int").alias("position"))
+    following = files.select("day").distinct().withColumn("next_day", F.lead("day").over(Window.orderBy("day")))
+    return files.join(following, "day").select(
+        name, "day", "next_day", F.row_number().over(Window.orderBy("day", name)).cast("int").alias("position"))
 
 
 def stage_days(outputs: DataFrame) -> DataFrame:

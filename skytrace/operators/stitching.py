@@ -60,18 +60,20 @@ def flight_departure_days(points: DataFrame) -> DataFrame:
 
 def stitch_departure(points: DataFrame, newest_day: date | None, hold_back_last: bool = True,
                      bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
-                     hot_track_rows: int | None = DEFAULT_HOT_TRACK_ROWS) -> DataFrame:
+                     hot_track_rows: int | None = DEFAULT_HOT_TRACK_ROWS,
+                     history: DataFrame | None = None) -> DataFrame:
     """Reports of each flight from the files of its departure day and the next day.
 
-    Returns the input columns plus ``track_date`` and the helper columns ``_bucket`` and
+    ``history`` (flight_id, timestamp) tells the departure days where ``points`` holds only
+    some of the files. Returns the input columns plus ``track_date`` and the helper columns ``_bucket`` and
     ``_source_day``; rows stay partitioned by (flight_id, _bucket).
     """
     pts = _prepared(points, bucket_minutes, hot_track_rows)
-    days = departure_days(pts, bucket_minutes)
+    days = departure_days(pts, bucket_minutes) if history is None else flight_departure_days(history)
     if hold_back_last and newest_day is not None:
         days = days.where(F.col("track_date") < F.lit(newest_day))
     td = F.col("track_date")
-    return (pts.join(days, ["flight_id", BUCKET])
+    return (pts.join(days, ["flight_id", BUCKET] if history is None else "flight_id")
                .where((F.col(SOURCE_DAY) >= td) & (F.col(SOURCE_DAY) <= F.date_add(td, 1))))
 
 

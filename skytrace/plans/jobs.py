@@ -433,8 +433,8 @@ def refresh_clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the cleaning stage: write pending days only; return the rows written."""
     pts, days, clean_existing, _ = _stages(spark, data_dir)
     path = new_run_dir(spark, "refresh-clean")
-    written = run_cleaning(pts, path, existing_days=clean_existing, days=days)
-    return read_days(spark, path).where(F.col("track_date").isin(written)).select(*POINT_COLUMNS, "track_date")
+    run_cleaning(pts, path, existing_days=clean_existing, days=days)
+    return read_days(spark, path).select(*POINT_COLUMNS, "track_date")
 
 
 def refresh_clean_full(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.operators.cleaning import clean_tracks
@@ -23,7 +24,7 @@ from skytrace.operators.days import source_days
 from skytrace.operators.features import aggregate_tracks
 from skytrace.operators.incremental import pending, written_clean_days
 from skytrace.operators.merge import merge_flight_list
-from skytrace.schema import DEFAULT_MAX_GAP, FLIGHT_LIST_SCHEMA
+from skytrace.schema import DEFAULT_MAX_GAP
 from skytrace.sources.csv import read_csv, write_csv
 from skytrace.sources.tables import read_days, stored_days, write_days
 
@@ -44,28 +45,27 @@ def emitted_days(days: list[date], hold_back_last: bool = True) -> list[date]:
 
 def clean_pending_points(points: DataFrame, days: list[date], written: list[date],
                          options: CleaningOptions) -> DataFrame:
-    """Clean reports of the written days only, reading just the files those days need.
+    """Clean reports of the written days only, with the rows a full run gives them.
 
-    Under departure attribution day D needs files D-1 to D+1: file D-1 shows which
-    flights departed before D. This assumes a flight id does not reappear after a whole
-    silent day. Under presence attribution day D needs files D and its next file.
+    Departure days come from a narrow scan of all files; full rows are read only from the
+    files of the written days and the next ones. A departure day without a file of its own
+    is written along with the day after it.
     """
     if not written:
         return clean_tracks(points.where(F.lit(False)), days=days, **options.__dict__)
-    from skytrace.functions.columns import day_from_file_name
-    pos = {d: i for i, d in enumerate(days)}
-    needed = set()
-    for d in written:
-        i = pos.get(d)
-        if i is None:
-            continue
-        lo = max(i - 1, 0) if options.attribution == "departure" else i
-        needed.update(days[lo:i + 2])
-    # On a raw table partitioned by source_date this filter prunes whole partitions.
-    day = F.col("source_date") if "source_date" in points.columns else day_from_file_name("source_file")
-    scan = points.where(day.isin(sorted(needed)))
-    clean = clean_tracks(scan, days=days, **options.__dict__)
-    return clean.where(F.col("track_date").isin(list(written)))
+    following = dict(zip(days, days[1:]))
+    needed = sorted({*written, *(d + timedelta(days=1) for d in written),
+                     *(following[d] for d in written if d in following)})
+    # Both forms of the filter reach the scan: as partitions or as file name prefixes.
+    if "source_date" in points.columns:
+        scan = points.where(F.col("source_date").isin(needed))
+    else:
+        scan = points.where(reduce(Column.__or__, [F.col("source_file").startswith(f"{d.isoformat()}.") for d in needed]))
+    history = points.select("flight_id", "timestamp") if options.attribution == "departure" else None
+    clean = clean_tracks(scan, days=days, history=history, **options.__dict__)
+    day = F.col("track_date")
+    own = day.isin(list(written))
+    return clean.where(own | (~day.isin(list(days)) & F.date_add(day, 1).isin(needed)))
 
 
 def run_cleaning(points: DataFrame, clean_path: str, *, restart: bool = False,
@@ -136,13 +136,3 @@ def build_flight_dataset(points: DataFrame, flights: DataFrame, work_dir: str, *
     run_cleaning(points, clean_path, restart=True, days=days, options=options)
     run_features(spark, clean_path, features_path, restart=True)
     return run_merge(spark, features_path, flights, f"{work_dir}/dataset.csv")
-
-
-def dataset_schema():
-    """Schema of the labelled dataset: key, four features, then the flight-list columns."""
-    from pyspark.sql import types as T
-    from skytrace.schema import FEATURE_COLUMNS
-    fields = [T.StructField("flight_id", T.LongType())]
-    fields += [T.StructField(c, T.DoubleType()) for c in FEATURE_COLUMNS]
-    fields += [f for f in FLIGHT_LIST_SCHEMA.fields if f.name != "flight_id"]
-    return T.StructType(fields)

@@ -8,11 +8,12 @@ and pass any other column through.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -40,6 +41,21 @@ def read_daily_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return pts.withColumn("source_date", day_from_file_name("source_file"))
 
 
+def read_daily_folder(spark: SparkSession, folder: str, cast_key: bool = False) -> DataFrame:
+    """Position reports of a folder of daily files named ``yyyy-MM-dd.parquet``.
+
+    Adds ``source_file`` and ``source_row``, the position of the report in its file; other
+    kinds of files in the folder are ignored. With ``cast_key`` a ``flight_id`` of another
+    type is converted to a 64-bit integer, otherwise it is refused.
+    """
+    files = spark.read.option("pathGlobFilter", "*.parquet").parquet(folder)
+    points = files.withColumns({"source_file": F.col("_metadata.file_name"),
+                                "source_row": F.col("_metadata.row_index")})
+    if cast_key:
+        points = points.withColumn("flight_id", F.col("flight_id").cast("bigint"))
+    return require_columns(points, REQUIRED_POINT_TYPES, "daily files")
+
+
 def read_flight_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight list; ``flight_id`` must be a 64-bit key and ``tow`` a double."""
     fl = read_table(spark, data_dir, "flight_list")
@@ -59,7 +75,7 @@ def work_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.match(r"local(\[|$)", master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="skytrace-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -75,43 +91,35 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 def write_days(df: DataFrame, path: str, days: list[date], day_col: str = "track_date",
                replace_all: bool = False) -> None:
-    """Write ``df`` partitioned by ``day_col`` so that exactly ``days`` are (re)written.
+    """Write all rows of ``df``, partitioned by ``day_col``, and every day of ``days``.
 
-    With ``replace_all`` every stored day is discarded first (static overwrite);
-    otherwise only the partitions of ``days`` are replaced (dynamic overwrite) and other
-    stored days stay as they are. A day in ``days`` without rows is still written, as an
-    empty partition, so that it reads back as an existing, empty day and does not keep
-    stale rows.
+    With ``replace_all`` every stored day is discarded first (static overwrite); otherwise
+    only the days that ``df`` holds and those in ``days`` are replaced (dynamic overwrite).
+    A day in ``days`` for which ``df`` has no rows is written as an empty partition: it
+    reads back as an existing, empty day and keeps no stale rows. Which days the rows hold
+    is observed while they are written.
     """
     spark = df.sparkSession
-    rows = df.where(F.col(day_col).isin(list(days))) if days else df.where(F.lit(False))
+    seen = Observation()
     mode = "static" if replace_all else "dynamic"
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy(day_col).parquet(path))
-    written = stored_days(spark, path, day_col)
+    (df.observe(seen, F.collect_set(day_col).alias("days")).hint("rebalance", day_col)
+       .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(day_col).parquet(path))
     empty_schema = df.drop(day_col).schema
-    for d in days:
-        if d not in written:
-            (spark.createDataFrame([], empty_schema).coalesce(1).write.mode("overwrite")
-                  .parquet(f"{path.rstrip('/')}/{day_col}={d.isoformat()}"))
+    for d in sorted(set(days) - set(seen.get.get("days") or ())):
+        (spark.createDataFrame([], empty_schema).coalesce(1).write.mode("overwrite")
+              .parquet(f"{path.rstrip('/')}/{day_col}={d.isoformat()}"))
 
 
 def stored_days(spark: SparkSession, path: str, day_col: str = "track_date") -> set[date]:
     """Days present as partitions of a stored table, empty ones included.
 
-    Only the file listing is read, never the data.
+    Lists the files without opening them; one row per day reaches the driver.
     """
     try:
-        files = spark.read.parquet(path).inputFiles()
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+        return {r[0] for r in files.select(F.col(day_col).cast("date")).distinct().collect()}
     except AnalysisException:
         return set()
-    marker = f"/{day_col}="
-    days = set()
-    for f in files:
-        if marker in f:
-            value = f.split(marker, 1)[1].split("/", 1)[0]
-            days.add(date.fromisoformat(value))
-    return days
 
 
 def read_days(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -7,9 +7,9 @@ a stopped job resumes where it left off and a rerun without new files adds nothi
 * ``ingest_points``: every report lands once in a raw table partitioned by
   ``source_date`` (file sink with its own commit log: exactly once across restarts).
 * ``clean_as_days_finish``: each micro-batch lands its reports (raw table partitioned
-  by source day and batch), then cleans every
-  departure day whose next day's file has arrived and that has not been emitted yet,
-  with the batch operators over the landed table. A day is emitted once.
+  by source day and batch). Once all files present are in, every departure day whose next
+  day's file has arrived and that has not been emitted yet is cleaned, with the batch
+  operators over the landed table. A day is emitted once.
   ``with_features`` also aggregates the newly emitted days and appends their labelled
   rows to the dataset.
 
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from skytrace.functions.columns import day_from_file_name
 from skytrace.operators.features import aggregate_tracks
 from skytrace.operators.merge import flight_list_columns, labelled_flights
-from skytrace.plans.pipeline import CleaningOptions, clean_pending_points
+from skytrace.plans.pipeline import CleaningOptions, clean_pending_points, emitted_days
 from skytrace.schema import FEATURE_COLUMNS
 from skytrace.sources.tables import stored_days, write_days
 
@@ -86,33 +86,29 @@ def clean_as_days_finish(spark: SparkSession, landing_dir: str, schema: T.Struct
     raw_path, clean_path = f"{work_dir}/raw", f"{work_dir}/clean"
     features_path, dataset_path = f"{work_dir}/features", f"{work_dir}/dataset"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        _land_batch(batch, batch_id, raw_path)
-        raw = batch.sparkSession.read.parquet(raw_path)
-        days = sorted(stored_days(spark, raw_path, "source_date"))
-        done = stored_days(spark, clean_path)
-        new_days = [d for d in days[:-1] if d not in done] if options.hold_back_last else \
-            [d for d in days if d not in done]
-        if not new_days:
-            return
-        points = raw.select(*schema.names, "source_date")
-        clean = clean_pending_points(points, days, new_days, options).select(*schema.names, "track_date")
-        write_days(clean, clean_path, new_days)
-        if flights is None:
-            return
-        session = batch.sparkSession
-        stored = session.read.parquet(clean_path).where(F.col("track_date").isin(new_days))
-        write_days(aggregate_tracks(stored), features_path, new_days)
-        features = session.read.parquet(features_path).where(F.col("track_date").isin(new_days))
-        write_days(labelled_rows_by_day(features, flights), dataset_path, new_days)
-
     query = (read_points_stream(spark, landing_dir, schema, files_per_batch)
-             .writeStream.foreachBatch(process)
+             .writeStream.foreachBatch(lambda batch, batch_id: _land_batch(batch, batch_id, raw_path))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
+    # All files present are in now, so no day is judged by some of its part files. Each
+    # table knows its own missing days: a run stopped between two tables is made up for.
+    days = sorted(stored_days(spark, raw_path, "source_date"))
+    finished = emitted_days(days, options.hold_back_last)
+    missing = lambda path, wanted: sorted(set(wanted) - stored_days(spark, path))
+    if new_days := missing(clean_path, finished):
+        points = spark.read.parquet(raw_path).select(*schema.names, "source_date")
+        clean = clean_pending_points(points, days, new_days, options).select(*schema.names, "track_date")
+        write_days(clean, clean_path, new_days)
+    if flights is None:
+        return
+    for source, target, derive in ((clean_path, features_path, aggregate_tracks),
+                                   (features_path, dataset_path, lambda rows: labelled_rows_by_day(rows, flights))):
+        if new_days := missing(target, stored_days(spark, source)):
+            write_days(derive(spark.read.parquet(source).where(F.col("track_date").isin(new_days))), target, new_days)
+
 
 def labelled_rows_by_day(features: DataFrame, flights: DataFrame) -> DataFrame:
     """Labelled dataset rows plus the track_date they belong to, for per-day folders."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -12,7 +12,8 @@ from skytrace.operators.days import source_days
 from skytrace.plans.pipeline import run_cleaning, run_features
 from skytrace.schema import FLIGHT_LIST_SCHEMA
 from skytrace.sources.csv import read_csv, write_csv
-from skytrace.sources.tables import read_days, read_flight_list, read_points, stored_days
+from skytrace.sources.tables import (read_daily_folder, read_days, read_flight_list, read_points,
+                                     stored_days)
 from tests.conftest import data_root, normalized
 
 
@@ -97,3 +98,57 @@ def test_gap_threshold_monotone(spark, sf001):
     points = read_points(spark, sf001)
     counts = [clean_tracks(points, max_gap=timedelta(minutes=m)).count() for m in (5, 10, 30)]
     assert counts == sorted(counts)
+
+
+def _report(flight, minute, source_day, row):
+    """A made-up moving report ``minute`` minutes after the start of 2023-04-03."""
+    return (flight, datetime(2023, 4, 3) + timedelta(minutes=minute), 1.0, 2.0, 1000.0, 200.0, 90.0, 0.0,
+            "abc123", "T1", f"2023-04-{source_day:02d}.parquet", row)
+
+
+def _reports(spark, rows):
+    return spark.createDataFrame(rows, "flight_id long, timestamp timestamp_ntz, latitude double, longitude double, "
+                                       "altitude double, groundspeed double, track double, vertical_rate double, "
+                                       "icao24 string, callsign string, source_file string, source_row long")
+
+
+def test_track_of_a_day_without_file_is_stored(spark, scratch_dir):
+    late = 2 * 1440 - 2  # 23:58 of 2023-04-04, delivered with the next day's file
+    points = _reports(spark, [_report(1, 10, 3, 0), _report(2, late, 5, 0), _report(2, late + 5, 5, 1),
+                              _report(3, 3 * 1440 + 5, 6, 0)])
+    run_cleaning(points, f"{scratch_dir}/full", restart=True)
+    assert _rows(read_days(spark, f"{scratch_dir}/full")) == _rows(clean_tracks(points))
+    assert {r.flight_id for r in read_days(spark, f"{scratch_dir}/full").collect()} == {1, 2}
+    run_cleaning(points, f"{scratch_dir}/resumed")
+    assert _rows(read_days(spark, f"{scratch_dir}/resumed")) == _rows(clean_tracks(points))
+
+
+def test_redone_day_without_rows_loses_its_old_ones(spark, scratch_dir):
+    path = f"{scratch_dir}/clean"
+    before = _reports(spark, [_report(1, 10, 3, 0), _report(2, 1450, 4, 0), _report(3, 2890, 5, 0)])
+    run_cleaning(before, path)
+    now = _reports(spark, [_report(1, 10, 3, 0), _report(3, 2890, 5, 0)])
+    run_cleaning(now, path, days=source_days(before))
+    assert {r.flight_id for r in read_days(spark, path).collect()} == {1}
+    assert len(stored_days(spark, path)) == 2
+
+
+def test_flight_silent_for_a_day_does_not_depart_again(spark, scratch_dir):
+    points = _reports(spark, [_report(9, 10, 3, 0), _report(1, 1450, 4, 0), _report(9, 2890, 5, 0), _report(1, 4400, 6, 0)])
+    days = source_days(points)
+    run_cleaning(points, f"{scratch_dir}/clean", existing_days=set(days[:3]), days=days)
+    assert read_days(spark, f"{scratch_dir}/clean").where(F.col("track_date") == days[2]).count() == 0
+
+
+def test_folder_of_daily_files_reads_like_the_table(spark, sf001, scratch_dir):
+    points = read_points(spark, sf001)
+    for day in source_days(points)[:4]:
+        rows = points.where(F.col("source_file") == f"{day}.parquet").orderBy("source_row").drop("source_file", "source_row")
+        rows.withColumn("flight_id", F.col("flight_id").cast("string")).toPandas().to_parquet(
+            f"{scratch_dir}/{day}.parquet", coerce_timestamps="us")
+    with open(f"{scratch_dir}/flight_list.csv", "w") as other:
+        other.write("flight_id\n")
+    found = read_daily_folder(spark, scratch_dir, cast_key=True)
+    last = f"{source_days(points)[3]}.parquet"
+    expected = clean_tracks(points.where(F.col("source_file") <= last)).drop("source_row")
+    assert _rows(clean_tracks(found).select(expected.columns)) == _rows(expected)
