@@ -92,9 +92,10 @@ def held_out(doc_id: Column) -> Column:
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from preferences between labelled ones."""
     labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    model, features = quality_ranking.learn_quality(read_table(spark, data_dir, "documents"), labels)
-    scored = features.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
-                           model.score(F.col("features")).alias("score"))
+    docs = read_table(spark, data_dir, "documents")
+    model = quality_ranking.learn_quality(docs, labels)
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                         model.score(quality_ranking.text_features("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality_ranking.KEEP_FROM).cast("int"))
 
 
