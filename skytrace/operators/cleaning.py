@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.columns import is_moving
 from skytrace.operators.days import source_days
-from skytrace.operators.sequence import BUCKET, adjacent_row_flags, drop_gapped
+from skytrace.operators.sequence import BUCKET, adjacent_row_flags, drop_gapped, track_step_stats
 from skytrace.operators.stitching import SOURCE_DAY, stitch_departure, stitch_presence
 from skytrace.schema import (DEFAULT_BUCKET_MINUTES, DEFAULT_HOT_TRACK_ROWS, DEFAULT_MAX_GAP,
                              REQUIRED_POINT_TYPES, require_columns)
@@ -85,7 +85,31 @@ def clean_moving_tracks(stitched: DataFrame, *, attribution: str = "departure",
         return drop_gapped(moving, keys, max_gap)
     flagged = adjacent_row_flags(moving, ["track_date"], [SOURCE_DAY, "source_row"],
                                  "flight_id", max_gap)
-    return moving.join(flagged, ["track_date", "flight_id"], "left_anti")
+    # The bucket spreads a flight with very many reports over many tasks.
+    buckets = moving.select("track_date", "flight_id", BUCKET).distinct().join(flagged, ["track_date", "flight_id"])
+    return moving.join(buckets, ["track_date", "flight_id", BUCKET], "left_anti")
+
+
+def track_verdicts(stitched: DataFrame, *, gap_order: str = "event_time",
+                   max_gap: timedelta = DEFAULT_MAX_GAP) -> DataFrame:
+    """One row per track: would ``clean_moving_tracks`` keep it?
+
+    Returns track_date, flight_id, moving_points, largest_gap (between moving reports in time
+    order) and kept. Only times and speeds are read, no full reports.
+    """
+    keys = ["track_date", "flight_id"]
+    narrow = stitched.select(*keys, BUCKET, is_moving("groundspeed").alias("_moving"), "timestamp")
+    timed = narrow.withColumn("timestamp", F.when(F.col("_moving"), F.col("timestamp")))
+    tracks = track_step_stats(timed, keys, counted="_moving").select(
+        *keys, F.col("rows").alias("moving_points"), F.col("max_step").alias("largest_gap"))
+    if gap_order == "event_time":
+        whole = F.col("largest_gap").isNull() | (F.col("largest_gap") <= F.lit(max_gap))
+    else:
+        flagged = adjacent_row_flags(filter_moving(stitched), ["track_date"], [SOURCE_DAY, "source_row"],
+                                     "flight_id", max_gap)
+        tracks = tracks.join(flagged.withColumn("_flagged", F.lit(True)), keys, "left")
+        whole = F.col("_flagged").isNull()
+    return tracks.select(*keys, "moving_points", "largest_gap", ((F.col("moving_points") > 0) & whole).alias("kept"))
 
 
 def clean_tracks(points: DataFrame, *, max_gap: timedelta = DEFAULT_MAX_GAP,

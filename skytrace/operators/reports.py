@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions.columns import interval_seconds, is_moving
-from skytrace.operators.sequence import (BUCKET, track_step_stats, with_bucket,
+from skytrace.operators.sequence import (track_step_stats, with_bucket,
                                          with_previous_timestamp)
 from skytrace.schema import DEFAULT_BUCKET_MINUTES, DEFAULT_HOT_TRACK_ROWS, DEFAULT_MAX_GAP
 
@@ -22,22 +22,16 @@ def report_days(spark: SparkSession, days: list[date]) -> DataFrame:
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("track_date"))
 
 
-def cleaning_report(spark: SparkSession, stitched: DataFrame, clean: DataFrame,
-                    days: list[date]) -> DataFrame:
+def cleaning_report(spark: SparkSession, tracks: DataFrame, days: list[date]) -> DataFrame:
     """Per track_date: flights seen before the quality filters, flights kept, running total kept.
 
-    Distinct counts are exact; each is a two-phase aggregate over (day, flight) pairs.
-    The running total is a window over the per-day table (one row per day).
+    ``tracks`` has one row per track (``cleaning.track_verdicts``). The running total is a
+    window over the per-day table (one row per day).
     """
-    seen = (stitched.select("track_date", "flight_id").distinct()
-                    .groupBy("track_date").agg(F.count(F.lit(1)).alias("tracks_seen")))
-    kept = (clean.select("track_date", "flight_id").distinct()
-                 .groupBy("track_date").agg(F.count(F.lit(1)).alias("tracks_kept")))
-    per_day = (report_days(spark, days).join(seen, "track_date", "left")
-               .join(kept, "track_date", "left")
-               .select("track_date",
-                       F.coalesce("tracks_seen", F.lit(0)).cast("long").alias("tracks_seen"),
-                       F.coalesce("tracks_kept", F.lit(0)).cast("long").alias("tracks_kept")))
+    counts = tracks.groupBy("track_date").agg(F.count("*").alias("seen"), F.count_if("kept").alias("kept"))
+    per_day = report_days(spark, days).join(counts, "track_date", "left").select(
+        "track_date", F.coalesce("seen", F.lit(0)).cast("long").alias("tracks_seen"),
+        F.coalesce("kept", F.lit(0)).cast("long").alias("tracks_kept"))
     running = Window.orderBy("track_date").rowsBetween(Window.unboundedPreceding, 0)
     return per_day.withColumn("running_tracks_kept", F.sum("tracks_kept").over(running).cast("long"))
 
@@ -136,32 +130,17 @@ def approx_step_quantiles(stitched_moving: DataFrame, accuracy: int = 10000) ->
                          F.col("_q")[1].alias("p95_step_s")))
 
 
-def rejected_tracks(stitched: DataFrame, clean: DataFrame) -> DataFrame:
-    """Flights stitched to a day but not kept: 'no_moving_point' or 'gap', with their largest step."""
-    moving = stitched.where(is_moving("groundspeed"))
-    moving = moving.select("flight_id", "timestamp", BUCKET) if BUCKET in moving.columns \
-        else with_bucket(moving.select("flight_id", "timestamp"), "timestamp",
-                         DEFAULT_BUCKET_MINUTES, "flight_id", DEFAULT_HOT_TRACK_ROWS)
-    steps = track_step_stats(moving, ["flight_id"]).select("flight_id", "max_step", "rows")
-    assigned = stitched.select("track_date", "flight_id").distinct()
-    kept = clean.select("flight_id").distinct()
-    dropped = assigned.join(kept, "flight_id", "left_anti")
-    return (dropped.join(steps, "flight_id", "left")
-                   .select("track_date", "flight_id",
-                           F.when(F.col("rows").isNull(), F.lit("no_moving_point"))
-                            .otherwise(F.lit("gap")).alias("reason"),
-                           F.col("max_step").alias("largest_gap")))
-
-
-def verdict_disagreements(kept_a: DataFrame, kept_b: DataFrame, name_a: str, name_b: str) -> DataFrame:
-    """(track_date, flight_id) kept by exactly one of two cleaning results."""
-    a = kept_a.select("track_date", "flight_id").distinct().withColumn(name_a, F.lit(True))
-    b = kept_b.select("track_date", "flight_id").distinct().withColumn(name_b, F.lit(True))
-    both = a.join(b, ["track_date", "flight_id"], "full")
-    return (both.where(F.col(name_a).isNull() | F.col(name_b).isNull())
-                .select("track_date", "flight_id",
-                        F.coalesce(name_a, F.lit(False)).alias(name_a),
-                        F.coalesce(name_b, F.lit(False)).alias(name_b)))
+def rejected_tracks(tracks: DataFrame) -> DataFrame:
+    """Tracks not kept: 'no_moving_point' or 'gap', with their largest step."""
+    reason = F.when(F.col("moving_points") == 0, "no_moving_point").otherwise("gap")
+    return tracks.where(~F.col("kept")).select("track_date", "flight_id", reason.alias("reason"), "largest_gap")
+
+
+def verdict_disagreements(a: DataFrame, b: DataFrame, name_a: str, name_b: str) -> DataFrame:
+    """(track_date, flight_id) kept by exactly one of two verdicts over the same tracks."""
+    keys = ["track_date", "flight_id"]
+    both = a.select(*keys, F.col("kept").alias(name_a)).join(b.select(*keys, F.col("kept").alias(name_b)), keys)
+    return both.where(F.col(name_a) != F.col(name_b))
 
 
 def double_emitted_tracks(clean: DataFrame) -> DataFrame:

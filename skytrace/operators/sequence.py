@@ -58,36 +58,39 @@ def with_bucket(rows: DataFrame, ts: str = "timestamp",
                 .drop("_width"))
 
 
-def step_stats_by_bucket(rows: DataFrame, keys: list[str], ts: str = "timestamp") -> DataFrame:
+def step_stats_by_bucket(rows: DataFrame, keys: list[str], ts: str = "timestamp",
+                         counted: str = "true") -> DataFrame:
     """Per (track, bucket): first and last timestamp, row counts and the largest step.
 
     ``_max_step`` is the largest time difference between consecutive timestamped rows of
     the track, in time order, that ends inside this bucket, including the step from the
-    previous bucket. Null timestamps sort first and never form a step.
+    previous bucket with a timestamp. Null timestamps sort first and never form a step.
+    ``_rows`` counts the rows for which the SQL condition ``counted`` holds.
     """
     w = Window.partitionBy(*keys, BUCKET).orderBy(F.col(ts).asc_nulls_first())
     stepped = rows.select(*keys, BUCKET, F.col(ts).alias("_ts"),
-                          (F.col(ts) - F.lag(ts).over(w)).alias("_step"))
+                          (F.col(ts) - F.lag(ts).over(w)).alias("_step"), F.expr(counted).alias("_counted"))
     chunks = stepped.groupBy(*keys, BUCKET).agg(
         F.min("_ts").alias("_first"),
         F.max("_ts").alias("_last"),
         F.max("_step").alias("_inner"),
-        F.count(F.lit(1)).alias("_rows"),
+        F.count_if("_counted").alias("_rows"),
         F.count("_ts").alias("_timed"),
     )
-    wk = Window.partitionBy(*keys).orderBy(BUCKET)
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     return (chunks
-            .withColumn("_edge", F.col("_first") - F.lag("_last").over(wk))
+            .withColumn("_edge", F.col("_first") - F.last("_last", ignorenulls=True).over(before))
             .withColumn("_max_step", F.greatest("_inner", "_edge")))
 
 
-def track_step_stats(rows: DataFrame, keys: list[str], ts: str = "timestamp") -> DataFrame:
-    """Per track: number of rows, of timestamped rows, and the largest consecutive step.
+def track_step_stats(rows: DataFrame, keys: list[str], ts: str = "timestamp",
+                     counted: str = "true") -> DataFrame:
+    """Per track: number of (``counted``) rows, of timestamped rows, and the largest consecutive step.
 
     The largest step is null for a track with fewer than two timestamped rows and
     zero when all its timestamps are equal.
     """
-    chunks = step_stats_by_bucket(with_bucket(rows, ts), keys, ts)
+    chunks = step_stats_by_bucket(with_bucket(rows, ts), keys, ts, counted)
     return chunks.groupBy(*keys).agg(
         F.sum("_rows").alias("rows"),
         F.sum("_timed").alias("timed_rows"),

@@ -27,6 +27,7 @@ from skytrace.plans.pipeline import (CleaningOptions, build_flight_dataset as bu
                                      run_cleaning, run_features, run_merge)
 from skytrace.schema import POINT_COLUMNS
 from skytrace.sources.csv import read_csv, write_csv
+from skytrace.sources.objects import land_new_objects
 from skytrace.sources.tables import (new_run_dir, read_daily_points as read_with_day,
                                      read_days, read_flight_list, read_points, read_table)
 
@@ -65,11 +66,11 @@ def discover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Objects of the landing bucket not yet present in the raw folder (newest version of each)."""
-    objects = read_table(spark, data_dir, "landed_objects")
+    """Land the bucket's objects that the raw folder lacks (newest version of each) and list them."""
+    objects, contents = (read_table(spark, data_dir, name) for name in ("landed_objects", "object_contents"))
     outputs = read_table(spark, data_dir, "stage_outputs")
     present = outputs.where(F.col("stage") == "get_data").select("object_name")
-    return listing.new_objects(objects, present)
+    return land_new_objects(objects, contents, present, new_run_dir(spark, "raw-objects"))
 
 
 def latest_output_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,8 +348,7 @@ def _report(spark, data_dir, attribution: str) -> DataFrame:
     days = source_days(pts)
     options = CleaningOptions() if attribution == "departure" else AS_CODED
     stitched = cl.stitch_tracks(pts, attribution=attribution, days=days)
-    kept = cl.clean_moving_tracks(stitched, attribution=attribution, gap_order=options.gap_order)
-    return reports.cleaning_report(spark, stitched, kept, days)
+    return reports.cleaning_report(spark, cl.track_verdicts(stitched, gap_order=options.gap_order), days)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,16 +382,13 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights stitched to a day but rejected by the documented cleaning, with the reason."""
-    stitched = cl.stitch_tracks(_points(spark, data_dir))
-    kept = cl.clean_moving_tracks(stitched)
-    return reports.rejected_tracks(stitched, kept)
+    return reports.rejected_tracks(cl.track_verdicts(cl.stitch_tracks(_points(spark, data_dir))))
 
 
 def gap_order_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks kept under exactly one of time-order and file-order gap measurement."""
     stitched = cl.stitch_tracks(_points(spark, data_dir))
-    by_time = cl.clean_moving_tracks(stitched, gap_order="event_time")
-    by_file = cl.clean_moving_tracks(stitched, gap_order="file")
+    by_time, by_file = (cl.track_verdicts(stitched, gap_order=order) for order in ("event_time", "file"))
     return reports.verdict_disagreements(by_time, by_file, "kept_event_time", "kept_file_order")
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skytrace.operators.cleaning import clean_tracks, stitch_tracks
+from skytrace.operators.cleaning import clean_tracks, stitch_tracks, track_verdicts
 from skytrace.operators.features import aggregate_tracks
 from skytrace.operators.merge import merge_flight_list
 from skytrace.operators.reports import cleaning_report
@@ -113,7 +113,7 @@ def test_option_combinations(spark, points, flights, attribution, gap_order):
     assert clean.count() == clean_points
     days = [date(2022, 1, 1), date(2022, 1, 2), date(2022, 1, 3)]
     stitched = stitch_tracks(points, attribution=attribution)
-    report = cleaning_report(spark, stitched, clean, days).orderBy("track_date").collect()
+    report = cleaning_report(spark, track_verdicts(stitched, gap_order=gap_order), days).orderBy("track_date").collect()
     assert sum(r["tracks_seen"] for r in report) == seen
     assert sum(r["tracks_kept"] for r in report) == kept
     assert report[-1]["running_tracks_kept"] == kept

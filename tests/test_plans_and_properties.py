@@ -9,6 +9,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+
+from skytrace.operators import sequence
 from pyspark.sql import types as T
 
 from skytrace.operators.cleaning import clean_tracks, drop_gapped_tracks
@@ -144,7 +146,8 @@ def test_hot_tracks_get_finer_buckets_with_same_results(spark, sf01):
         normalized(drop_gapped(fine, ["flight_id"], gap).drop(BUCKET).collect())
 
 
-def test_clean_tracks_with_hot_track_splitting(spark, sf001):
+def test_clean_tracks_with_hot_track_splitting(spark, sf001, monkeypatch):
+    monkeypatch.setattr(sequence.with_bucket, "__defaults__", (*sequence.with_bucket.__defaults__[:-1], 5))
     pts = read_points(spark, sf001)
     days = source_days(pts)
     for attribution in ("departure", "presence"):
