@@ -11,20 +11,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: What is looked for, tried in this order at each position of a text.
+_IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
+_DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+_DAY_FIRST = (r"(?<![\d./])(?:0[1-9]|[12]\d|3[01])(?:\.(?:0[1-9]|1[0-2])\.|/(?:0[1-9]|1[0-2])/)"
+              r"(?:19|20)\d\d(?![\d])")
+_NATIONAL_ID = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+_LOCAL_PHONE = r"\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"
+#: Cards in groups of four digits, one or several; a time, month and year, or decimal number.
+_CARDS = r"(?:\d{4}(?:[ -]\d{4}){3}(?:[ -](?=\d))?+)++(?!\d{4}(?!\d))|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)"
+_SHORT = r"\d{1,2}:\d\d(?!\d)|(?:0[1-9]|1[0-2])/\d\d(?!\d)|\d{1,3}[.,]\d{1,2}(?![.,-]?\d)"
+#: After a space, a value of its own begins: a phone number does not go on there.
+_NEW_VALUE = f"(?! (?:{_IPV4}|{_DATE}|{_DAY_FIRST}"
+_ABROAD = (rf"\+\d{{1,3}}{_NEW_VALUE}))[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})"
+           rf"(?:{_NEW_VALUE}|{_NATIONAL_ID}|{_LOCAL_PHONE}|{_CARDS}|{_SHORT}))[ .-]?\d{{2,4}}){{2,4}}(?!\d)")
+_16_DIGITS = "[ .()-]{0,2}".join([r"\d"] * 16)
+
+#: What is looked for, tried in this order at each position of a text. Phone numbers have ten
+#: digits after +1 and 15 in all elsewhere; longer ones count only if they can't end earlier.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<=(?i:token|secret|password|passwd|api_key|apikey) ?[=:] ?[\"']?)[A-Za-z0-9_/+-]{16,}",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "ipv4": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "date": r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
-    "day_first": r"(?<![\d./])(?:0[1-9]|[12]\d|3[01])([./])(?:0[1-9]|1[0-2])\1(?:19|20)\d\d(?![\d])",
-    "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
-             r"|\(\d{3}\) ?\d{3}[ .-]?\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\d])",
+    "ipv4": _IPV4,
+    "date": _DATE,
+    "day_first": _DAY_FIRST,
+    "national_id": _NATIONAL_ID,
+    "phone": r"(?<![\d+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+             rf"|{_ABROAD}(?<!{_16_DIGITS})|{_ABROAD}"
+             rf"|\(\d{{3}}\) ?\d{{3}}[ .-]?\d{{4}}(?!\d)|{_LOCAL_PHONE})",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
-ANY = "|".join(p.replace(r"\1", r"[./]").replace("([./])", "[./]") for p in PATTERNS.values())
+ANY = "|".join(PATTERNS.values())
 ROUNDS = 8
 _SEPARATORS = " -()+./"
 
