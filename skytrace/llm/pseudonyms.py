@@ -18,30 +18,46 @@ _DAY_FIRST = (r"(?<![\d./])(?:0[1-9]|[12]\d|3[01])(?:\.(?:0[1-9]|1[0-2])\.|/(?:0
 _NATIONAL_ID = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 _LOCAL_PHONE = r"\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"
 #: Cards in groups of four digits, one or several; a time, month and year, or decimal number.
-_CARDS = r"(?:\d{4}(?:[ -]\d{4}){3}(?:[ -](?=\d))?+)++(?!\d{4}(?!\d))|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)"
+_CARDS = r"(?:\d{4}(?:[ -]\d{4}(?!\d)){3}(?:[ -](?=\d))?+)++(?!\d{4}(?!\d))|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)"
 _SHORT = r"\d{1,2}:\d\d(?!\d)|(?:0[1-9]|1[0-2])/\d\d(?!\d)|\d{1,3}[.,]\d{1,2}(?![.,-]?\d)"
 #: After a space, a value of its own begins: a phone number does not go on there.
-_NEW_VALUE = f"(?! (?:{_IPV4}|{_DATE}|{_DAY_FIRST}"
-_ABROAD = (rf"\+\d{{1,3}}{_NEW_VALUE}))[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})"
-           rf"(?:{_NEW_VALUE}|{_NATIONAL_ID}|{_LOCAL_PHONE}|{_CARDS}|{_SHORT}))[ .-]?\d{{2,4}}){{2,4}}(?!\d)")
+_NEW_VALUE = rf"(?! (?:[\p{{L}}\p{{N}}._%+-]++@|{_IPV4}|{_DATE}|{_DAY_FIRST}"
+_ABROAD, _ABROAD_LONG = (
+    rf"\+\d{{1,3}}{_NEW_VALUE}))[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:{_NEW_VALUE}{more}))[ .-]?\d{{2,4}}){{2,4}}(?!\d)"
+    for more in (f"|{_NATIONAL_ID}|{_LOCAL_PHONE}|{_CARDS}|{_SHORT}", ""))
 _16_DIGITS = "[ .()-]{0,2}".join([r"\d"] * 16)
+#: Countries by the length of their account numbers. Other codes take what follows in groups of four.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}} ?[A-Z0-9]{{{n % 4}}}(?<! )(?![A-Za-z0-9])"
+                 for n, codes in _IBAN_LENGTHS.items())
 
 #: What is looked for, tried in this order at each position of a text. Phone numbers have ten
-#: digits after +1 and 15 in all elsewhere; longer ones count only if they can't end earlier.
+#: digits after +1 and up to 15 in all elsewhere, so a short plain number after one abroad counts
+#: as its last part. If they can't end in that way, they are replaced up to the next value.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<=(?i:token|secret|password|passwd|api_key|apikey) ?[=:] ?[\"']?)[A-Za-z0-9_/+-]{16,}",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d\d)(?:{_IBAN}|[A-Z]{{2}}\d{{2}}(?:{_NEW_VALUE})) ?[A-Z0-9]{{4}}){{2,7}}"
+            rf"(?:{_NEW_VALUE})) ?[A-Z0-9]{{1,3}})?(?![A-Za-z0-9]))",
     "ipv4": _IPV4,
     "date": _DATE,
     "day_first": _DAY_FIRST,
     "national_id": _NATIONAL_ID,
     "phone": r"(?<![\d+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
-             rf"|{_ABROAD}(?<!{_16_DIGITS})|{_ABROAD}"
+             rf"|{_ABROAD}(?<!{_16_DIGITS})|{_ABROAD_LONG}"
              rf"|\(\d{{3}}\) ?\d{{3}}[ .-]?\d{{4}}(?!\d)|{_LOCAL_PHONE})",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+    # All numbers in a row: which of them are a card shows in their check digits.
+    "card": rf"(?<!\d)(?=\d(?:[ -]?\d){{12}})\d++(?:{_NEW_VALUE}|{_NATIONAL_ID}|{_LOCAL_PHONE}))[ -]\d++)*+",
 }
-ANY = "|".join(PATTERNS.values())
+#: The only group holds the secret, if it is one.
+ANY = "|".join(f"({p})" if kind == "secret" else p for kind, p in PATTERNS.items())
+#: Usual groups of a card's digits; none begins like a year.
+CARD_FORM = (r"^[ -]?(?!19|20)(?:\d{13,19}|\d{8}[ -]\d{8}|\d{6}[ -]\d{13}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+             r"|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?)$")
 ROUNDS = 8
 _SEPARATORS = " -()+./"
 
@@ -115,6 +131,29 @@ def _card(value: Column, key: str) -> Column:
     return F.when(_check_sum(digits) == 0, _let(full, lambda f: _refill(value, f))).otherwise(value)
 
 
+def _cards(value: Column, key: str) -> Column:
+    """Replace the cards among numbers in a row; the numbers before and after them stay.
+
+    From each number on, the shortest card in a usual form counts. If there is none, all
+    digits together may be one in another form.
+    """
+    def card_at(numbers: Column, i: Column) -> Column:
+        starts = F.transform(F.array(*map(F.lit, range(1, 6))), lambda n: F.struct(
+            n.alias("size"), F.array_join(F.slice(numbers, i + 1, n), "").alias("text")))
+        return F.get(F.filter(starts, lambda c: F.when(
+            c["text"].rlike(CARD_FORM), _check_sum(_digits(c["text"])) == 0).otherwise(False)), F.lit(0))
+
+    def replaced(numbers: Column) -> Column:
+        state = lambda text, skip: F.struct(text.alias("text"), skip.cast("int").alias("skip"))
+        step = lambda s, i: F.when(s["skip"] > 0, state(s["text"], s["skip"] - 1)).otherwise(_let(
+            card_at(numbers, i), lambda c: F.when(c.isNull(), state(F.concat(s["text"], F.get(numbers, i)), F.lit(0)))
+            .otherwise(state(F.concat(s["text"], _card(c["text"], key)), c["size"] - 1))))
+        return F.aggregate(F.sequence(F.lit(0), F.size(numbers) - 1), state(F.lit(""), F.lit(0)), step, lambda s: s["text"])
+
+    return _let(_let(F.regexp_extract_all(value, F.lit("[ -]?[^ -]+"), F.lit(0)), replaced), lambda made: F.when(
+        (made == value) & value.rlike(r"^\d(?:[ -]?\d){12,18}$"), _card(value, key)).otherwise(made))
+
+
 def _remainder_97(account: Column) -> Column:
     """IBAN check: the first four characters moved to the end, letters as 10 to 35, modulo 97."""
     turned = F.concat(account.substr(F.lit(5), F.length(account)), account.substr(F.lit(1), F.lit(4)))
@@ -129,7 +168,7 @@ def _iban(value: Column, key: str) -> Column:
     check = lambda b: F.lpad((98 - _remainder_97(F.concat(country, F.lit("00"), b))).cast("string"), 2, "0")
     made = _let(permute_characters(body, key), lambda b: F.concat(country, check(b), b))
     spaced = lambda m: F.when(F.contains(value, F.lit(" ")), F.rtrim(F.regexp_replace(m, "(.{4})", "$1 "))).otherwise(m)
-    return F.when(_remainder_97(account) == 1, _let(made, spaced)).otherwise(value)
+    return F.when(_remainder_97(account) == 1, _let(made, spaced)).otherwise(_cards(value, key))
 
 
 def _ipv4(value: Column, key: str) -> Column:
@@ -148,7 +187,7 @@ def _date(value: Column, form: str, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """Pseudonym of one match of ``PATTERNS``; values that fail their check stay as they are."""
+    """Pseudonym of one match of ``PATTERNS`` other than a secret; values that fail their check stay as they are."""
     is_a = lambda kind: value.rlike("^(?:" + PATTERNS[kind] + ")$")
     all_but = lambda pattern: _let(F.regexp_extract(value, pattern, 0), lambda rest: F.concat(
         F.left(value, F.length(value) - F.length(rest)), permute_characters(rest, key)))
@@ -161,8 +200,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(r"^\d\d/\d\d/\d{4}$"), _date(value, "dd/MM/yyyy", key))
         .when(F.startswith(value, F.lit("+")), all_but(r"(?<=^\+\d{1,3})[^\d].*$|(?<=^\+\d\d)\d+$"))
         .when(is_a("national_id") | is_a("phone"), permute_characters(value, key))
-        .when(is_a("card"), _card(value, key))
-        .otherwise(permute_characters(value, key)))
+        .otherwise(_cards(value, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -173,7 +211,9 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     after a word such as token. Null and empty texts stay.
     """
     body = F.col(text)
-    found = F.transform(F.regexp_extract_all(body, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, key))
+    matches = lambda group: F.regexp_extract_all(body, F.lit(ANY), F.lit(group))
+    found = F.zip_with(matches(0), matches(1), lambda value, secret: F.when(
+        secret != "", permute_characters(value, key)).otherwise(pseudonym(value, key)))
     between = F.split(body, ANY)
     joined = F.array_join(F.flatten(F.zip_with(between, found, lambda gap, value: F.array(
         gap, F.coalesce(value, F.lit(""))))), "")
