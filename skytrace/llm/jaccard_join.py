@@ -180,6 +180,12 @@ def connected_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return labels
 
 
+def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows with the texts of their documents; ``doc_id`` may be null or repeated, so ``text_hash`` counts too."""
+    texts = docs.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "text")
+    return rows.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).drop("id", "hash")
+
+
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Group documents whose ``width``-word shingle sets link, directly or through others.
 
@@ -221,7 +227,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
             sets = {}
             for first, data, at in text_runs(table["text"]):
                 for k, shingles in enumerate(shingle_sets(data, at, width)):
-                    if table["set_id"][first + k].as_py() == set_id(shingles):  # else a row with a repeated id
+                    if table["set_id"][first + k].as_py() == set_id(shingles):  # else another text with this id and hash
                         sets[set_id(shingles)] = shingles
             centers, links = {}, []
             if sets:
@@ -242,17 +248,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     one_each = (sets.where("n_shingles > 0").groupBy("set_id")
                 .agg(F.min(place).alias("place"), F.max("n_shingles").alias("n_shingles"), F.first("nodes").alias("nodes"))
-                .withColumn("doc_id", F.col("place.doc_id")))
+                .withColumns({"doc_id": F.col("place.doc_id"), "text_hash": F.col("place.text_hash")}))
     rows = stored(one_each.withColumn("node", F.explode("nodes")).drop("nodes").join(groups, "node"), "rows")
     blocks = rows.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     # Each row meets the rows of every block of its group.
     own, other = F.pmod(F.xxhash64("set_id"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     paired = (rows.join(blocks, "component").withColumn("own", own).withColumn("other", other)
               .withColumn("block", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
-              .select("doc_id", "set_id", "n_shingles", "block"))
-    wanted = bitmap(rows, F.xxhash64("doc_id"))
-    texts = docs.where(may_contain(wanted, F.xxhash64("doc_id"))).select(F.col("doc_id").alias("id"), "text")
-    together = (paired.join(texts, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id")
+              .select("doc_id", "text_hash", "set_id", "n_shingles", "block"))
+    document = F.xxhash64("doc_id", "text_hash")
+    together = (with_texts(paired, docs.where(may_contain(bitmap(rows, document), document)))
                 .repartition("block").sortWithinPartitions("block"))
     links = stored(together.mapInArrow(multiply, "a binary, b binary"), "links")
 

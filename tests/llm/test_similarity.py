@@ -78,6 +78,13 @@ def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_components(rows, 80, 5)
 
 
+def test_texts_without_id_meet_only_their_own_rows(spark):
+    docs = table(spark, [(k % 2 or None, prose(k, 20), None) for k in range(40)]).select(
+        "doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    got = jaccard_join.with_texts(docs.select("doc_id", "text_hash"), docs)
+    assert Counter(got.select(docs.columns).collect()) == Counter(docs.collect())
+
+
 def test_one_document_of_each_group_stays(spark, empty):
     rows = [(1000 + i, text, source) for i, text, source in families(30)] + odd_rows()
     docs = table(spark, rows)
