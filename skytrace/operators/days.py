@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.columns import day_from_file_name
 
+def source_day_table(points: DataFrame, source: str = "source_file") -> DataFrame:
+    """Distinct ``day`` of the daily files that hold the points."""
+    names = points.select(source).where(F.col(source).isNotNull()).distinct()
+    return names.select(day_from_file_name(source).alias("day")).distinct()
+
+
 def source_days(points: DataFrame, source: str = "source_file") -> list[date]:
     """Sorted distinct days of the daily files that hold the points.
 
     Only the distinct file names travel (after a map-side distinct), so this costs one
     narrow scan of a dictionary-encoded column; the result has one entry per file.
     """
-    names = points.select(source).where(F.col(source).isNotNull()).distinct()
-    rows = names.select(day_from_file_name(source).alias("d")).distinct().collect()
-    return sorted(r["d"] for r in rows)
+    return sorted(r["day"] for r in source_day_table(points, source).collect())
 
 
 def previous_day_of(day_col: Column, days: list[date]) -> Column:

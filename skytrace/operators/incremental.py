@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def pending(input_days: list[date], existing_days: set[date] | list[date]) -> list[date]:
@@ -21,12 +21,6 @@ def pending(input_days: list[date], existing_days: set[date] | list[date]) -> li
     return sorted(d for d in set(input_days) if d not in done)
 
 
-def skipped(input_days: list[date], existing_days: set[date] | list[date]) -> list[date]:
-    existing = set(existing_days)
-    done = existing - {max(existing)} if existing else set()
-    return sorted(d for d in set(input_days) if d in done)
-
-
 def written_clean_days(input_days: list[date], existing_days, hold_back_last: bool = True) -> list[date]:
     """Pending cleaning days that are actually written (the newest input day is look-ahead only)."""
     days = pending(input_days, existing_days)
@@ -35,36 +29,32 @@ def written_clean_days(input_days: list[date], existing_days, hold_back_last: bo
     return days
 
 
-_COUNTS = T.StructType([T.StructField("stage", T.StringType()),
-                        T.StructField("days_found", T.LongType()),
-                        T.StructField("days_skipped", T.LongType()),
-                        T.StructField("days_pending", T.LongType())])
-
-_PENDING = T.StructType([T.StructField("stage", T.StringType()),
-                         T.StructField("day", T.DateType()),
-                         T.StructField("written", T.BooleanType())])
+def stage_input_days(sources: DataFrame, outputs: DataFrame) -> DataFrame:
+    """(stage, day, done) for every input day of the cleaning and the feature stage.
 
+    ``sources`` has the distinct ``day`` of the daily files, ``outputs`` the distinct
+    (stage, day) stored so far. Features are computed from the cleaned days. Days stored
+    before the newest one of their stage are done.
+    """
+    cleaned = outputs.where(F.col("stage") == "cleaning")
+    inputs = sources.select(F.lit("cleaning").alias("stage"), "day").union(
+        cleaned.select(F.lit("aggregate_tracks").alias("stage"), "day"))
+    newest = outputs.groupBy("stage").agg(F.max("day").alias("newest"))
+    done = outputs.join(newest, "stage").where("day < newest").select("stage", "day", F.lit(True).alias("done"))
+    return inputs.join(done, ["stage", "day"], "left").withColumn("done", F.coalesce("done", F.lit(False)))
 
-def partition_counts(spark: SparkSession, stages: dict[str, tuple[list[date], set[date]]]) -> DataFrame:
-    """Per stage: input days found, skipped as done, and pending.
 
-    ``stages`` maps a stage name to (input days, existing days); both are day listings,
-    one entry per file.
-    """
-    rows = []
-    for stage, (inputs, existing) in stages.items():
-        found = len(set(inputs))
-        skip = len(skipped(inputs, existing))
-        rows.append((stage, found, skip, found - skip))
-    return spark.createDataFrame(rows, _COUNTS)
+def partition_counts(sources: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Per stage: input days found, skipped as done, and pending; see ``stage_input_days``."""
+    stages = sources.sparkSession.range(1).select(F.explode(F.array(F.lit("cleaning"), F.lit("aggregate_tracks"))).alias("stage"))
+    return stages.join(stage_input_days(sources, outputs), "stage", "left").groupBy("stage").agg(
+        F.count("day").alias("days_found"), F.count_if("done").alias("days_skipped"),
+        F.count_if(~F.col("done")).alias("days_pending"))
 
 
-def pending_days(spark: SparkSession, stages: dict[str, tuple[list[date], set[date]]],
-                 look_ahead_stage: str = "cleaning") -> DataFrame:
+def pending_days(sources: DataFrame, outputs: DataFrame) -> DataFrame:
     """(stage, day, written) for every day a resumed run of each stage computes."""
-    rows = []
-    for stage, (inputs, existing) in stages.items():
-        newest_input = max(inputs) if inputs else None
-        for d in pending(inputs, existing):
-            rows.append((stage, d, not (stage == look_ahead_stage and d == newest_input)))
-    return spark.createDataFrame(rows, _PENDING)
+    newest = F.max("day").over(Window.partitionBy("stage"))
+    look_ahead = (F.col("stage") == "cleaning") & (F.col("day") == F.col("newest"))
+    return stage_input_days(sources, outputs).withColumn("newest", newest).where(~F.col("done")).select(
+        "stage", "day", (~look_ahead).alias("written"))

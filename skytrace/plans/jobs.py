@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skytrace.operators import cleaning as cl
 from skytrace.operators import explore, listing, quality, reports
-from skytrace.operators.days import source_days
+from skytrace.operators.days import source_day_table, source_days
 from skytrace.operators.features import aggregate_tracks as aggregate, features_in_file_order as ranked_features
 from skytrace.operators.incremental import (partition_counts as count_partitions,
                                             pending as pending_of, pending_days as pending_table)
@@ -414,16 +414,14 @@ def _stages(spark, data_dir):
 
 def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days found, skipped and pending for the cleaning and feature stages."""
-    _, days, clean_existing, feature_existing = _stages(spark, data_dir)
-    return count_partitions(spark, {"cleaning": (days, clean_existing),
-                                    "aggregate_tracks": (sorted(clean_existing), feature_existing)})
+    outputs = listing.stage_days(read_table(spark, data_dir, "stage_outputs"))
+    return count_partitions(source_day_table(_points(spark, data_dir)), outputs)
 
 
 def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days each stage computes on its next resumed run."""
-    _, days, clean_existing, feature_existing = _stages(spark, data_dir)
-    return pending_table(spark, {"cleaning": (days, clean_existing),
-                                 "aggregate_tracks": (sorted(clean_existing), feature_existing)})
+    outputs = listing.stage_days(read_table(spark, data_dir, "stage_outputs"))
+    return pending_table(source_day_table(_points(spark, data_dir)), outputs)
 
 
 def refresh_clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from skytrace.operators import incremental
 from skytrace.plans import jobs
 from skytrace.sources.objects import land_new_objects
 from skytrace.sources.tables import read_flight_list, read_table
@@ -47,6 +49,19 @@ def test_pending_days_are_those_counted_as_pending(spark, sf001):
         assert pending[stage] in list(row)
 
 
+def test_stage_days_are_compared_as_tables(spark, sf001):
+    day = lambda n: date(2022, 1, n)
+    sources = spark.createDataFrame([(day(n),) for n in (1, 2, 3, 4)], "day date")
+    outputs = spark.createDataFrame([("cleaning", day(1)), ("cleaning", day(2)), ("aggregate_tracks", day(1))], "stage string, day date")
+    counts = lambda stored: sorted(map(tuple, incremental.partition_counts(sources, stored).collect()))
+    assert counts(outputs) == [("aggregate_tracks", 2, 0, 2), ("cleaning", 4, 1, 3)]
+    assert counts(outputs.limit(0)) == [("aggregate_tracks", 0, 0, 0), ("cleaning", 4, 0, 4)]
+    assert sorted(map(tuple, incremental.pending_days(sources, outputs).collect())) == [
+        ("aggregate_tracks", day(1), True), ("aggregate_tracks", day(2), True),
+        ("cleaning", day(2), True), ("cleaning", day(3), True), ("cleaning", day(4), False)]
+    assert jobs.partition_counts(spark, sf001).inputFiles() and jobs.pending_days(spark, sf001).inputFiles()
+
+
 def test_refresh_as_coded_gives_the_rows_of_a_full_run(spark, sf001):
     got = jobs.refresh_clean_incremental_as_coded(spark, sf001)
     days = [r[0] for r in got.select("track_date").distinct().collect()]
