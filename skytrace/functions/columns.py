@@ -97,3 +97,29 @@ def interval_seconds(iv: str | Column) -> Column:
 def time_of_day(ts: str | Column) -> Column:
     """Hour and minute of a timestamp as HH:mm (24-hour clock)."""
     return F.date_format(_col(ts), "HH:mm")
+
+
+# Mean radius of the Earth and length of a nautical mile, in kilometres.
+EARTH_RADIUS_KM = 6371.0
+NAUTICAL_MILE_KM = 1.852
+
+
+def has_value(c: str | Column) -> Column:
+    """True for a number that is neither null nor NaN."""
+    x = _col(c)
+    return x.isNotNull() & ~F.isnan(x)
+
+
+def great_circle_nm(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance in nautical miles between two positions in degrees (haversine formula)."""
+    half = lambda a, b: F.sin(F.radians(b - a) / 2)
+    chord = (half(lat1, lat2) * half(lat1, lat2)
+             + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lon1, lon2) * half(lon1, lon2))
+    # Rounding can lift the chord above 1 for opposite points; a missing position stays missing.
+    return F.asin(F.sqrt(F.when(chord > 1, F.lit(1.0)).otherwise(chord))) * (2 * EARTH_RADIUS_KM / NAUTICAL_MILE_KM)
+
+
+def minute_time(minute: str | Column) -> Column:
+    """The timestamp of a minute counted from 1970-01-01, the inverse of ``minute_bucket(ts, 1)``."""
+    return (F.lit("1970-01-01").cast("timestamp_ntz")
+            + F.make_dt_interval(F.lit(0), F.lit(0), _col(minute).cast("int")))

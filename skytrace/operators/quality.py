@@ -72,14 +72,6 @@ def quarantine_reason(file_col: str = "source_file") -> F.Column:
                    F.lit("bad_source_file")))
 
 
-def split_bad_points(points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passed, quarantined): rows every rule can place, and the others with a ``reason``."""
-    tagged = points.withColumn("reason", quarantine_reason())
-    passed = tagged.where(F.col("reason").isNull()).drop("reason")
-    quarantined = tagged.where(F.col("reason").isNotNull())
-    return passed, quarantined
-
-
 def duplicate_flight_list_keys(flights: DataFrame, key: str = "flight_id",
                                label: str = "tow") -> DataFrame:
     """Keys listed more than once, with the number of copies, distinct rows and distinct labels."""

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions.columns import day_from_file_name
-from skytrace.operators.days import previous_day_of
+from skytrace.operators.days import file_windows
 from skytrace.operators.sequence import BUCKET, with_bucket
 from skytrace.schema import DEFAULT_BUCKET_MINUTES, DEFAULT_HOT_TRACK_ROWS
 
@@ -90,10 +90,8 @@ def lookahead_windows(points: DataFrame, days: list[date], hold_back_last: bool
     key = None if keep_null_keys else "flight_id"
     pts = with_bucket(pts, "timestamp", bucket_minutes, key, hot_track_rows).withColumn(
         SOURCE_DAY, day_from_file_name("source_file"))
-    sd = F.col(SOURCE_DAY)
-    own = F.when(sd != F.lit(days[-1]), sd) if (hold_back_last and days) else sd
-    windows = F.array(own, previous_day_of(sd, days))
-    return pts.withColumn(out, F.explode(windows)).where(F.col(out).isNotNull())
+    windows = file_windows(points.sparkSession, days, hold_back_last, SOURCE_DAY, out)
+    return pts.join(F.broadcast(windows), SOURCE_DAY)
 
 
 def stitch_presence(points: DataFrame, days: list[date], hold_back_last: bool = True,

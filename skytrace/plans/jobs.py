@@ -10,13 +10,16 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytrace.functions.columns import is_daily_file_name
 from skytrace.operators import cleaning as cl
-from skytrace.operators import explore, listing, quality, reports
-from skytrace.operators.days import source_day_table, source_days
+from skytrace.operators import climb, distance, explore, first_reports, listing, quality, reports, resample, spans, takeoff_weight
+from skytrace.operators.compare import compare_rows
+from skytrace.operators.days import rows_of_days, source_day_table, source_days
 from skytrace.operators.features import aggregate_tracks as aggregate, features_in_file_order as ranked_features
 from skytrace.operators.incremental import (partition_counts as count_partitions,
                                             pending as pending_of, pending_days as pending_table)
@@ -24,12 +27,12 @@ from skytrace.operators.merge import (features_with_flight_list as attach_flight
                                       labelled_flights as labelled, unmatched_tracks as unmatched)
 from skytrace.operators.stitching import lookahead_windows
 from skytrace.plans.pipeline import (CleaningOptions, build_flight_dataset as build_dataset,
-                                     run_cleaning, run_features, run_merge)
-from skytrace.schema import POINT_COLUMNS
+                                     run_cleaning, run_features, run_merge, set_bad_points_aside)
+from skytrace.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, POINT_COLUMNS, clean_schema
 from skytrace.sources.csv import read_csv, write_csv
-from skytrace.sources.objects import land_new_objects
+from skytrace.sources.objects import land_contents, land_new_objects as land_listed_objects
 from skytrace.sources.tables import (new_run_dir, read_daily_points as read_with_day,
-                                     read_days, read_flight_list, read_points, read_table)
+                                     read_days, read_flight_list, read_points, read_table, write_days)
 
 AS_CODED = CleaningOptions(attribution="presence", gap_order="file")
 
@@ -39,6 +42,10 @@ EXAMPLE_POSITION = 11
 EXAMPLE_DAY = date(2023, 4, 5)
 SENSITIVITY_THRESHOLDS = [5, 10, 15, 20, 30, 60]
 
+# Widths of the time buckets whose results are compared; the last one holds any track whole.
+BUCKET_WIDTHS = [5, 60, 1440]
+UNSPLIT_MINUTES = 1_000_000_000
+
 
 def _points(spark, data_dir):
     return read_points(spark, data_dir)
@@ -70,7 +77,14 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     objects, contents = (read_table(spark, data_dir, name) for name in ("landed_objects", "object_contents"))
     outputs = read_table(spark, data_dir, "stage_outputs")
     present = outputs.where(F.col("stage") == "get_data").select("object_name")
-    return land_new_objects(objects, contents, present, new_run_dir(spark, "raw-objects"))
+    return land_listed_objects(objects, contents, present, new_run_dir(spark, "raw-objects"))
+
+
+def land_new_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every object that the raw folder lacks as a file; size and checksum of each, as read back."""
+    outputs = read_table(spark, data_dir, "stage_outputs")
+    present = outputs.where(F.col("stage") == "get_data").select("object_name")
+    return land_contents(read_table(spark, data_dir, "object_contents"), present, new_run_dir(spark, "raw-folder"))
 
 
 def latest_output_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +123,9 @@ def flight_track_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departure day of each flight and whether it is held back as look-ahead only."""
     from skytrace.operators.stitching import flight_departure_days
     pts = _points(spark, data_dir)
-    newest = source_days(pts)[-1]
+    newest = max(source_days(pts), default=None)
     return (flight_departure_days(pts)
-            .withColumn("held_back", F.col("track_date") >= F.lit(newest)))
+            .withColumn("held_back", F.col("track_date") >= F.lit(newest).cast("date")))
 
 
 def scan_with_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,11 +154,15 @@ def stitch_tracks_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- cleaning ----------------------------------------------------------------------
 
+def _stored_clean(points: DataFrame, path: str) -> DataFrame:
+    return _public(read_days(points.sparkSession, path, clean_schema(points)))
+
+
 def _clean_written(spark, data_dir, options: CleaningOptions, label: str) -> DataFrame:
     pts = _points(spark, data_dir)
     path = new_run_dir(spark, label)
     run_cleaning(pts, path, restart=True, options=options)
-    return read_days(spark, path).select(*POINT_COLUMNS, "track_date")
+    return _stored_clean(pts, path)
 
 
 def clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,11 +217,10 @@ def _features_written(spark, data_dir, options: CleaningOptions, label: str) ->
     base = new_run_dir(spark, label)
     run_cleaning(pts, f"{base}/clean", restart=True, options=options)
     run_features(spark, f"{base}/clean", f"{base}/features", restart=True)
-    return _feature_columns(read_days(spark, f"{base}/features"))
+    return _feature_columns(read_days(spark, f"{base}/features", FEATURE_SCHEMA))
 
 
 def _feature_columns(df: DataFrame) -> DataFrame:
-    from skytrace.schema import FEATURE_COLUMNS
     return df.select("track_date", "flight_id", *FEATURE_COLUMNS)
 
 
@@ -229,7 +246,7 @@ def file_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_in_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track features with each flight's rank of first appearance in file order."""
-    return ranked_features(cl.clean_tracks(_points(spark, data_dir)))
+    return ranked_features(clean_tracks(spark, data_dir))
 
 
 def labelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,6 +286,21 @@ def merge_flight_list(spark: SparkSession, data_dir: str) -> DataFrame:
                      f"{base}/dataset.csv")
 
 
+def dataset_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled dataset, exported as CSV in parallel parts and read back with its column types."""
+    base = new_run_dir(spark, "dataset-export")
+    run_cleaning(_points(spark, data_dir), f"{base}/clean", restart=True)
+    run_features(spark, f"{base}/clean", f"{base}/features", restart=True)
+    return run_merge(spark, f"{base}/features", read_flight_list(spark, data_dir), f"{base}/dataset", single_file=False)
+
+
+def predict_takeoff_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated take-off weight of every tracked and listed flight, labelled or not."""
+    flights, path = read_flight_list(spark, data_dir), new_run_dir(spark, "weight-model-inputs")
+    takeoff_weight.weight_model_inputs(aggregate_tracks(spark, data_dir), flights).write.parquet(path)
+    return takeoff_weight.predict_takeoff_weight(spark.read.parquet(path), flights)
+
+
 def flights_without_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed flights with no report at all."""
     return quality.flights_without_tracks(read_flight_list(spark, data_dir), _points(spark, data_dir))
@@ -307,11 +339,10 @@ def stationary_points_by_flight(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def quarantine_bad_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports no cleaning rule can place, with the reason; written to a quarantine table."""
-    _, bad = quality.split_bad_points(read_table(spark, data_dir, "track_points"))
-    path = new_run_dir(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Reports no cleaning rule can place, with the reason; stored apart from those that pass on to cleaning."""
+    points = read_table(spark, data_dir, "track_points")
+    _, quarantined = set_bad_points_aside(points, new_run_dir(spark, "validated"))
+    return quarantined
 
 
 # --- exploration ---------------------------------------------------------------------
@@ -429,7 +460,7 @@ def refresh_clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     pts, days, clean_existing, _ = _stages(spark, data_dir)
     path = new_run_dir(spark, "refresh-clean")
     run_cleaning(pts, path, existing_days=clean_existing, days=days)
-    return read_days(spark, path).select(*POINT_COLUMNS, "track_date")
+    return _stored_clean(pts, path)
 
 
 def refresh_clean_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,7 +468,7 @@ def refresh_clean_full(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = _points(spark, data_dir)
     path = new_run_dir(spark, "refresh-clean-full")
     run_cleaning(pts, path, restart=True)
-    return read_days(spark, path).select(*POINT_COLUMNS, "track_date")
+    return _stored_clean(pts, path)
 
 
 def refresh_clean_incremental_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,23 +477,19 @@ def refresh_clean_incremental_as_coded(spark: SparkSession, data_dir: str) -> Da
     todo = pending_of(days, clean_existing)
     written = todo[:-1]
     path = new_run_dir(spark, "refresh-clean-as-coded")
-    from skytrace.functions.columns import day_from_file_name
-    from skytrace.sources.tables import write_days
-    scan = pts.where(day_from_file_name("source_file").isin(todo)) if todo else pts.where(F.lit(False))
-    clean = cl.clean_tracks(scan, days=todo, **AS_CODED.__dict__) if todo else \
-        cl.clean_tracks(scan, days=days, **AS_CODED.__dict__)
+    clean = cl.clean_tracks(rows_of_days(pts, todo), days=todo, **AS_CODED.__dict__)
     write_days(clean, path, written)
-    return read_days(spark, path).where(F.col("track_date").isin(written)).select(*POINT_COLUMNS, "track_date")
+    return _stored_clean(pts, path).where(F.col("track_date").isin(written))
 
 
 def refresh_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resume the feature stage over a freshly built clean table; return the days written."""
+    """Resume the feature stage: clean and aggregate only the days it lacks; return the days written."""
     pts, days, _, feature_existing = _stages(spark, data_dir)
     base = new_run_dir(spark, "refresh-features")
-    run_cleaning(pts, f"{base}/clean", restart=True, days=days)
+    run_cleaning(pts, f"{base}/clean", existing_days=feature_existing, days=days)
     written = run_features(spark, f"{base}/clean", f"{base}/features",
                            existing_days=feature_existing)
-    return _feature_columns(read_days(spark, f"{base}/features")
+    return _feature_columns(read_days(spark, f"{base}/features", FEATURE_SCHEMA)
                             .where(F.col("track_date").isin(written)))
 
 
@@ -472,9 +499,77 @@ def refresh_features_full(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_run_dir(spark, "refresh-features-full")
     run_cleaning(pts, f"{base}/clean", restart=True)
     run_features(spark, f"{base}/clean", f"{base}/features", restart=True)
-    return _feature_columns(read_days(spark, f"{base}/features"))
+    return _feature_columns(read_days(spark, f"{base}/features", FEATURE_SCHEMA))
 
 
 def ground_track_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ground track of every flight as rows: point_index, timestamp, longitude, latitude."""
     return explore.ground_track_points(_points(spark, data_dir))
+
+
+# --- tracks in detail ------------------------------------------------------------------
+
+def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean tracks on a grid of full minutes, values interpolated in time."""
+    return resample.resample_tracks(clean_tracks(spark, data_dir))
+
+
+def climb_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed and vertical rate of each clean track's climb through every altitude band."""
+    return climb.climb_features(clean_tracks(spark, data_dir))
+
+
+def track_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of each clean track's path against the listed distance of its flight."""
+    return distance.track_completeness(clean_tracks(spark, data_dir), read_flight_list(spark, data_dir))
+
+
+# --- stored summaries and proofs ----------------------------------------------------------
+
+def incremental_equals_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day that a resumed cleaning run writes: its stored rows compared with those of a full run."""
+    pts, days, clean_existing, _ = _stages(spark, data_dir)
+    base = new_run_dir(spark, "incremental-proof")
+    written = run_cleaning(pts, f"{base}/resumed", existing_days=clean_existing, days=days)
+    run_cleaning(pts, f"{base}/full", restart=True, days=days)
+    wanted = spark.createDataFrame([(day,) for day in written], "track_date date")
+    stored = lambda name: _stored_clean(pts, f"{base}/{name}").where(F.col("track_date").isin(written))
+    compared = compare_rows(stored("resumed"), stored("full"), ["track_date"])
+    return wanted.join(compared, "track_date", "left").na.fill(0).select(
+        "track_date", F.col("found_rows").alias("incremental_rows"), F.col("expected_rows").alias("full_rows"),
+        "missing_rows", "extra_rows")
+
+
+def clean_tracks_bucket_invariance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning with several widths of time buckets, each compared with an unsplit run."""
+    pts, base = _points(spark, data_dir), new_run_dir(spark, "bucket-widths")
+
+    def cleaned(width: int) -> DataFrame:
+        _public(cl.clean_tracks(pts, bucket_minutes=width, hot_track_rows=None)).write.parquet(f"{base}/{width}")
+        return spark.read.parquet(f"{base}/{width}").withColumn("bucket_minutes", F.lit(width))
+
+    unsplit = cleaned(UNSPLIT_MINUTES)
+    runs = [(width, cleaned(width)) for width in BUCKET_WIDTHS]
+    keys = ["bucket_minutes", "track_date"]
+    rows = reduce(DataFrame.unionByName, [run for _, run in runs])
+    expected = unsplit.withColumn("bucket_minutes", F.explode(F.array(*[F.lit(width) for width in BUCKET_WIDTHS])))
+    tracks = rows.groupBy(*keys).agg(F.count_distinct("flight_id").alias("tracks"))
+    return compare_rows(rows, expected, keys).join(tracks, keys, "left").na.fill(0, ["tracks"]).select(
+        *keys, "tracks", F.col("found_rows").alias("points"), F.col("missing_rows").alias("missing_points"),
+        F.col("extra_rows").alias("extra_points"))
+
+
+def departure_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight's first report, from a stored table that takes in one daily file after the other."""
+    pts, path = _points(spark, data_dir), new_run_dir(spark, "first-reports")
+    names = pts.select("source_file").distinct().where(is_daily_file_name("source_file")).orderBy("source_file")
+    for name, in names.collect():
+        first_reports.take_in_files(pts.where(F.col("source_file") == name), path)
+    return first_reports.read_first_reports(spark, path)
+
+
+def flights_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated flights seen in the day, week and 30 days up to each day, from stored daily sketches."""
+    path = new_run_dir(spark, "flight-sketches")
+    spans.store_daily_sketches(_points(spark, data_dir), path)
+    return spans.flights_by_span(spark, path)

@@ -14,17 +14,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skytrace.operators.cleaning import clean_tracks
-from skytrace.operators.days import source_days
+from skytrace.operators.days import rows_of_days, source_days
 from skytrace.operators.features import aggregate_tracks
 from skytrace.operators.incremental import pending, written_clean_days
 from skytrace.operators.merge import merge_flight_list
-from skytrace.schema import DEFAULT_MAX_GAP
+from skytrace.operators.quality import quarantine_reason
+from skytrace.schema import CLEAN_FEATURE_INPUT, DEFAULT_MAX_GAP, FEATURE_SCHEMA
 from skytrace.sources.csv import read_csv, write_csv
 from skytrace.sources.tables import read_days, stored_days, write_days
 
@@ -44,39 +45,56 @@ def emitted_days(days: list[date], hold_back_last: bool = True) -> list[date]:
 
 
 def clean_pending_points(points: DataFrame, days: list[date], written: list[date],
-                         options: CleaningOptions) -> DataFrame:
+                         options: CleaningOptions, first_reports: DataFrame | None = None) -> DataFrame:
     """Clean reports of the written days only, with the rows a full run gives them.
 
-    Departure days come from a narrow scan of all files; full rows are read only from the
-    files of the written days and the next ones. A departure day without a file of its own
-    is written along with the day after it.
+    Departure days come from ``first_reports`` (flight_id, first_report) if given, else from
+    a narrow scan of all files; full rows are read only from the files of the written days
+    and the next ones. A departure day without a file of its own is written along with the
+    day after it.
     """
     if not written:
         return clean_tracks(points.where(F.lit(False)), days=days, **options.__dict__)
     following = dict(zip(days, days[1:]))
     needed = sorted({*written, *(d + timedelta(days=1) for d in written),
                      *(following[d] for d in written if d in following)})
-    # Both forms of the filter reach the scan: as partitions or as file name prefixes.
-    if "source_date" in points.columns:
-        scan = points.where(F.col("source_date").isin(needed))
+    scan = rows_of_days(points, needed)
+    if options.attribution != "departure":
+        history = None
+    elif first_reports is not None:
+        history = first_reports.select("flight_id", F.col("first_report").alias("timestamp"))
     else:
-        scan = points.where(reduce(Column.__or__, [F.col("source_file").startswith(f"{d.isoformat()}.") for d in needed]))
-    history = points.select("flight_id", "timestamp") if options.attribution == "departure" else None
+        history = points.select("flight_id", "timestamp")
     clean = clean_tracks(scan, days=days, history=history, **options.__dict__)
     day = F.col("track_date")
     own = day.isin(list(written))
     return clean.where(own | (~day.isin(list(days)) & F.date_add(day, 1).isin(needed)))
 
 
+def set_bad_points_aside(points: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Validate raw reports before cleaning: (passed, quarantined), both stored under ``path``.
+
+    One scan writes both parts. The passed reports have the columns of ``points``, the
+    quarantined ones also the ``reason`` no cleaning rule can place them.
+    """
+    spark, tagged = points.sparkSession, points.withColumn("reason", quarantine_reason())
+    tagged.withColumn("_quarantined", F.col("reason").isNotNull()).write.partitionBy("_quarantined").parquet(path)
+    stored = spark.read.schema(T.StructType([*tagged.schema.fields, T.StructField("_quarantined", T.BooleanType())])).parquet(path)
+    return stored.where(~F.col("_quarantined")).select(points.columns), stored.where("_quarantined").drop("_quarantined")
+
+
 def run_cleaning(points: DataFrame, clean_path: str, *, restart: bool = False,
                  existing_days: set[date] | None = None, days: list[date] | None = None,
-                 options: CleaningOptions = CleaningOptions()) -> list[date]:
+                 options: CleaningOptions = CleaningOptions(),
+                 first_reports: DataFrame | None = None) -> list[date]:
     """Run the cleaning stage into ``clean_path`` and return the days written.
 
     ``restart`` discards every stored day and rebuilds all of them. Otherwise only
     pending days are computed: days without output, plus the newest stored day, which
     is redone in case the previous run stopped while writing it. ``existing_days``
-    defaults to the partitions stored under ``clean_path``.
+    defaults to the partitions stored under ``clean_path``. With ``first_reports``, the
+    table kept by ``operators.first_reports`` and up to date with ``points``, a resumed run
+    reads no file but those of the pending days and the next ones.
     """
     spark = points.sparkSession
     days = source_days(points) if days is None else days
@@ -87,7 +105,7 @@ def run_cleaning(points: DataFrame, clean_path: str, *, restart: bool = False,
         return written
     existing = stored_days(spark, clean_path) if existing_days is None else set(existing_days)
     written = written_clean_days(days, existing, options.hold_back_last)
-    write_days(clean_pending_points(points, days, written, options), clean_path, written)
+    write_days(clean_pending_points(points, days, written, options, first_reports), clean_path, written)
     return written
 
 
@@ -99,7 +117,7 @@ def run_features(spark: SparkSession, clean_path: str, features_path: str, *,
     ``restart`` rebuilds every day; otherwise clean days without features, plus the
     newest stored feature day, are aggregated. No day is held back here.
     """
-    clean = read_days(spark, clean_path)
+    clean = read_days(spark, clean_path, CLEAN_FEATURE_INPUT)
     days = sorted(stored_days(spark, clean_path)) if clean_days is None else sorted(clean_days)
     if restart:
         written = days
@@ -117,7 +135,7 @@ def run_merge(spark: SparkSession, features_path: str, flights: DataFrame, out_p
 
     Returns the dataset read back from the CSV with its declared schema.
     """
-    features = read_days(spark, features_path)
+    features = read_days(spark, features_path, FEATURE_SCHEMA)
     dataset = merge_flight_list(features, flights)
     write_csv(dataset, out_path, single_file=single_file)
     return read_csv(spark, out_path, dataset.schema)

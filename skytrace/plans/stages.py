@@ -1,12 +1,13 @@
-"""All stages in dependency order: download listing, cleaning, features, merge."""
+"""All stages in dependency order: download, cleaning, features, merge."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.operators.listing import new_objects
 from skytrace.plans.pipeline import run_cleaning, run_features, run_merge
+from skytrace.schema import FEATURE_SCHEMA, clean_schema
+from skytrace.sources.objects import land_contents
 from skytrace.sources.tables import (new_run_dir, read_days, read_flight_list, read_points,
                                      read_table)
 
@@ -20,9 +21,8 @@ def _summary(stage: str, df: DataFrame, day_col: str | None) -> DataFrame:
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four stages in the order of their dependencies and summarize what each wrote.
 
-    1. download: the objects of the landing bucket not yet in the raw folder, newest
-       version each, recorded as a fetch manifest (the transfer itself belongs to the
-       object store's tooling);
+    1. download: the objects of the landing bucket that the raw folder lacks, newest
+       version each, stored as files and checked;
     2. cleaning: a full rebuild of the clean table by track_date;
     3. features: a full rebuild of the feature table by track_date;
     4. merge: the labelled dataset as one CSV with header.
@@ -30,10 +30,9 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per stage: rows written and distinct days written.
     """
     base = new_run_dir(spark, "all-stages")
-    objects = read_table(spark, data_dir, "landed_objects")
     present = (read_table(spark, data_dir, "stage_outputs")
                .where(F.col("stage") == "get_data").select("object_name"))
-    new_objects(objects, present).write.mode("overwrite").parquet(f"{base}/get_data_manifest")
+    landed = land_contents(read_table(spark, data_dir, "object_contents"), present, f"{base}/raw")
 
     points = read_points(spark, data_dir)
     run_cleaning(points, f"{base}/clean", restart=True)
@@ -41,7 +40,7 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = run_merge(spark, f"{base}/features", read_flight_list(spark, data_dir),
                         f"{base}/dataset.csv")
 
-    return (_summary("get_data", spark.read.parquet(f"{base}/get_data_manifest"), None)
-            .unionByName(_summary("cleaning", read_days(spark, f"{base}/clean"), "track_date"))
-            .unionByName(_summary("aggregate_tracks", read_days(spark, f"{base}/features"), "track_date"))
+    return (_summary("get_data", landed, None)
+            .unionByName(_summary("cleaning", read_days(spark, f"{base}/clean", clean_schema(points)), "track_date"))
+            .unionByName(_summary("aggregate_tracks", read_days(spark, f"{base}/features", FEATURE_SCHEMA), "track_date"))
             .unionByName(_summary("merge_datasets", dataset, None)))

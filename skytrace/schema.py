@@ -38,6 +38,23 @@ FEATURE_COLUMNS = [
     "maximum_altitude", "mean_altitude", "mean_ground_speed", "mean_vertical_rate",
 ]
 
+# What the feature stage reads of the stored clean table, and the table that it writes.
+CLEAN_FEATURE_INPUT = T.StructType([
+    *(T.StructField(name, kind) for name, kind in REQUIRED_POINT_TYPES.items()),
+    T.StructField("track_date", T.DateType()),
+])
+FEATURE_SCHEMA = T.StructType([
+    T.StructField("flight_id", T.LongType()),
+    *(T.StructField(name, T.DoubleType()) for name in FEATURE_COLUMNS),
+    T.StructField("track_date", T.DateType()),
+])
+
+
+def clean_schema(points: DataFrame) -> T.StructType:
+    """Schema of the clean table made from ``points``: their columns and ``track_date``."""
+    return T.StructType([*points.schema.fields, T.StructField("track_date", T.DateType())])
+
+
 FLIGHT_LIST_SCHEMA = T.StructType([
     T.StructField("flight_id", T.LongType()),
     T.StructField("date", T.DateType()),

@@ -11,10 +11,12 @@ import os
 import re
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from skytrace.functions.columns import day_from_file_name
@@ -44,13 +46,14 @@ def read_daily_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_daily_folder(spark: SparkSession, folder: str, cast_key: bool = False) -> DataFrame:
     """Position reports of a folder of daily files named ``yyyy-MM-dd.parquet``.
 
-    Adds ``source_file`` and ``source_row``, the position of the report in its file; other
-    kinds of files in the folder are ignored. With ``cast_key`` a ``flight_id`` of another
-    type is converted to a 64-bit integer, otherwise it is refused.
+    Adds ``source_file`` and ``source_row``, the position of the report in its file counted
+    from 1, also where Spark splits a large file over several tasks. Other kinds of files and
+    files in subfolders are ignored. With ``cast_key`` a ``flight_id`` of another type is
+    converted to a 64-bit integer (any other text fails the job), otherwise it is refused.
     """
     files = spark.read.option("pathGlobFilter", "*.parquet").parquet(folder)
     points = files.withColumns({"source_file": F.col("_metadata.file_name"),
-                                "source_row": F.col("_metadata.row_index")})
+                                "source_row": F.col("_metadata.row_index") + 1})
     if cast_key:
         points = points.withColumn("flight_id", F.col("flight_id").cast("bigint"))
     return require_columns(points, REQUIRED_POINT_TYPES, "daily files")
@@ -104,10 +107,13 @@ def write_days(df: DataFrame, path: str, days: list[date], day_col: str = "track
     mode = "static" if replace_all else "dynamic"
     (df.observe(seen, F.collect_set(day_col).alias("days")).hint("rebalance", day_col)
        .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(day_col).parquet(path))
-    empty_schema = df.drop(day_col).schema
-    for d in sorted(set(days) - set(seen.get.get("days") or ())):
-        (spark.createDataFrame([], empty_schema).coalesce(1).write.mode("overwrite")
-              .parquet(f"{path.rstrip('/')}/{day_col}={d.isoformat()}"))
+    nothing = spark.createDataFrame([], df.drop(day_col).schema).coalesce(1)
+
+    def write_empty(day: date) -> None:
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day_col}={day.isoformat()}")
+
+    with ThreadPoolExecutor(8) as pool:  # one short job per empty day, several at a time
+        list(pool.map(write_empty, sorted(set(days) - set(seen.get.get("days") or ()))))
 
 
 def stored_days(spark: SparkSession, path: str, day_col: str = "track_date") -> set[date]:
@@ -122,9 +128,11 @@ def stored_days(spark: SparkSession, path: str, day_col: str = "track_date") ->
         return set()
 
 
-def read_days(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a day-partitioned table written by ``write_days``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
+def read_days(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a day-partitioned table written by ``write_days``.
+
+    ``schema`` names the columns to read, the day column included. A table written without
+    any row or day holds no file to take it from, so it can only be read with a schema.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)

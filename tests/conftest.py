@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("track_points", "flight_list", "landed_objects", "stage_outputs")
+TABLES = ("track_points", "flight_list", "landed_objects", "object_contents", "stage_outputs")
 
 
 def data_root() -> str:
@@ -28,6 +28,7 @@ def spark():
                .appName("skytrace-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))

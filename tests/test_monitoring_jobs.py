@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
 from datetime import date
@@ -10,10 +11,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from skytrace.operators import incremental
+from skytrace.operators import cleaning, incremental, quality
 from skytrace.plans import jobs
 from skytrace.sources.objects import land_new_objects
-from skytrace.sources.tables import read_flight_list, read_table
+from skytrace.sources.tables import read_flight_list, read_points, read_table
+from tests.conftest import data_root
 
 
 def test_estimated_flights_come_near_the_exact_count(spark, sf001):
@@ -23,9 +25,23 @@ def test_estimated_flights_come_near_the_exact_count(spark, sf001):
     assert all(estimated[day] == pytest.approx(n, rel=0.05) for day, n in exact.items())
 
 
-def test_step_quantiles_lie_in_the_reporting_cadence(spark, sf001):
-    rows = jobs.approx_step_quantiles(spark, sf001).collect()
-    assert rows and all(0 <= r.median_step_s <= r.p95_step_s and r.n_steps > 0 for r in rows)
+def test_step_quantiles_have_the_rank_they_claim(spark, sf001):
+    # Steps between moving reports of stitched flights, worked out in plain Python.
+    reports = {}
+    for r in cleaning.filter_moving(cleaning.stitch_tracks(read_points(spark, sf001))).collect():
+        if r.timestamp is not None:
+            reports.setdefault((r.track_date, r.flight_id), []).append(r.timestamp)
+    steps = {}
+    for (day, _), times in reports.items():
+        times.sort()
+        steps.setdefault(day, []).extend((b - a).total_seconds() for a, b in zip(times, times[1:]))
+    found = {r.track_date: r for r in jobs.approx_step_quantiles(spark, sf001).collect()}
+    assert found.keys() == {day for day, s in steps.items() if s}
+    for day, row in found.items():
+        assert row.n_steps == len(steps[day])
+        for value, rank in ((row.median_step_s, 0.5), (row.p95_step_s, 0.95)):
+            below, upto = (sum(f(s) for s in steps[day]) / len(steps[day]) for f in (lambda s: s < value, lambda s: s <= value))
+            assert below - 0.01 - 1 / len(steps[day]) <= rank <= upto + 0.01 + 1 / len(steps[day])
 
 
 def test_ground_track_points_are_the_ground_tracks(spark, sf001):
@@ -36,9 +52,18 @@ def test_ground_track_points_are_the_ground_tracks(spark, sf001):
     assert {r[0]: r[1] for r in tracks.select("flight_id", F.size(arrays[0])).collect()} == per_flight
 
 
-def test_flight_list_profile_covers_the_list(spark, sf001):
-    assert jobs.flight_list_profile(spark, sf001).count() > 0
-    assert read_flight_list(spark, sf001).count() > 0
+def test_flight_list_profile_counts_each_column(spark):
+    # The odd copy of the list has nulls, NaN and padded names.
+    flights = read_flight_list(spark, os.path.join(data_root(), "odd"))
+    rows = [r.asDict() for r in flights.collect()]
+    nan = lambda v: isinstance(v, float) and math.isnan(v)
+    for r in quality.flight_list_profile(flights).collect():
+        values = [row[r.column_name] for row in rows]
+        known = [v for v in values if v is not None]
+        assert r.null_count == len(values) - len(known), r
+        assert r.nan_count == sum(map(nan, known)), r
+        assert r.distinct_count == len({"NaN" if nan(v) else v for v in known}), r
+        assert r.padded_count == sum(isinstance(v, str) and v != v.strip() for v in known), r
 
 
 def test_pending_days_are_those_counted_as_pending(spark, sf001):
@@ -46,7 +71,7 @@ def test_pending_days_are_those_counted_as_pending(spark, sf001):
     counts = {r.stage: r for r in jobs.partition_counts(spark, sf001).collect()}
     assert {"cleaning", "aggregate_tracks"} == counts.keys()
     for stage, row in counts.items():
-        assert pending[stage] in list(row)
+        assert pending[stage] == row.days_pending
 
 
 def test_stage_days_are_compared_as_tables(spark, sf001):
@@ -62,11 +87,17 @@ def test_stage_days_are_compared_as_tables(spark, sf001):
     assert jobs.partition_counts(spark, sf001).inputFiles() and jobs.pending_days(spark, sf001).inputFiles()
 
 
-def test_refresh_as_coded_gives_the_rows_of_a_full_run(spark, sf001):
+def test_refresh_as_coded_pairs_pending_days_with_each_other(spark, sf001):
     got = jobs.refresh_clean_incremental_as_coded(spark, sf001)
-    days = [r[0] for r in got.select("track_date").distinct().collect()]
-    full = jobs.clean_tracks_as_coded(spark, sf001).where(F.col("track_date").isin(days))
-    assert days and got.exceptAll(full.select(got.columns)).isEmpty() and got.count() == full.count()
+    pending = sorted(r.day for r in jobs.pending_days(spark, sf001).where("stage = 'cleaning'").collect())
+    points = read_points(spark, sf001)
+    expected = set()
+    for day, following in zip(pending, pending[1:]):
+        # Only these two files are there for the day, whatever lies between them.
+        pair = points.where(F.col("source_file").isin(f"{day}.parquet", f"{following}.parquet"))
+        clean = cleaning.clean_tracks(pair, attribution="presence", gap_order="file", days=[day, following])
+        expected |= {(r.source_file, r.source_row, r.track_date) for r in clean.collect()}
+    assert {(r.source_file, r.source_row, r.track_date) for r in got.collect()} == expected
 
 
 def test_objects_land_once_under_their_names(spark, sf001, scratch_dir):
