@@ -81,10 +81,14 @@ def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
     return (sums[width:] - sums[:-width]) * inverse[:len(sums) - width]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased (A-Z) words of all texts, and each text's offsets in them."""
+def word_ranges(data: np.ndarray, offsets: np.ndarray,
+                is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word of all texts, and each text's offsets in these lists.
+
+    ``is_word`` tells for each byte value whether it belongs to words.
+    """
     word = np.zeros(len(data) + 1, bool)
-    word[:-1] = _IS_WORD[data]
+    word[:-1] = is_word[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = word.copy()
@@ -92,8 +96,18 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     start = np.flatnonzero(starts)
     ends = ~word[1:] | edge[1:]
     end = np.flatnonzero(word[:-1] & ends) + 1
-    hashes = range_hashes(prefix_sums(_LOWER[data]), start, end)
-    return hashes, np.searchsorted(start, offsets)
+    return start, end, np.searchsorted(start, offsets)
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased (A-Z) words of all texts, and each text's offsets in them."""
+    start, end, at = word_ranges(data, offsets)
+    return range_hashes(prefix_sums(lower_case(data)), start, end), at
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm import (chunked_bpe, jaccard_join, mixing, pseudonyms, quality_ranking, quality_rules,
+from skytrace.llm import (chunked_bpe, decontamination, jaccard_join, mixing, pseudonyms, quality_ranking, quality_rules,
                           repeated_text, sketches, token_files, warc_archive)
 from skytrace.llm.tokens import tokenizer_file
 from skytrace.llm.shipping import ship_package
@@ -115,3 +115,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings found elsewhere too."""
     removed = repeated_text.remove_repeats(read_table(spark, data_dir, "documents"))
     return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document shares with the benchmark items: words, and the items they come from."""
+    found = decontamination.find_benchmark_text(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                                read_table(spark, data_dir, "benchmark"))
+    n_hit = decontamination.hit_words()
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("hit_items").cast("bigint").alias("n_items"),
+                        F.sha2(F.concat_ws(",", F.sort_array("hit_items")), 256).alias("items_sha256"),
+                        (n_hit > 0).alias("contaminated"))
