@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from skytrace.llm.hashing import prefix_sums, text_runs, window_hashes
 from skytrace.llm.membership import BITS, bitmap
 from skytrace.llm.tokens import Encoder, encoder
+from skytrace.llm.workers import start_work
 from skytrace.sources.tables import new_run_dir
 
 WINDOW_BYTES = 32
@@ -105,6 +106,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     docs = docs.select("doc_id", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_work("tokens")
         for batch in batches:
             found = [chunk_id(chunk) for text in chunks(batch["text"]) for chunk in text]
             yield pa.RecordBatch.from_pydict({"chunk": pa.array(found, pa.binary()),
@@ -118,6 +120,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         return any(known.value[_slot(i)] for i in ids)
 
     def encode_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_work("tokens")
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
@@ -127,6 +130,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 yield _encoded(rows["doc_id"], ids, encoder(tokenizer))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_work("tokens")
         schema = pa.schema([("doc_id", pa.int64()), ("document", pa.binary()), ("place", pa.int32()),
                             ("chunk", pa.binary()), ("text", pa.binary()), ("ids", pa.binary()), ("head", pa.string()),
                             ("tail", pa.string()), ("n_head", pa.int32()), ("n_tail", pa.int32())])
@@ -149,6 +153,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_work("tokens")
         for batch in batches:
             pieces = [encode_piece(encoder(tokenizer), text.decode()) for text in batch["text"].to_pylist()]
             ids, head, tail, n_head, n_tail = zip(*pieces) if pieces else ((),) * 5
@@ -158,6 +163,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 ["chunk", "ids", "head", "tail", "n_head", "n_tail"])
 
     def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_work("tokens")
         names = ["ids", "head", "tail", "n_head", "n_tail"]
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, of_document in groupby(rows, lambda row: row["document"]):

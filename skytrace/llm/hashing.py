@@ -7,6 +7,7 @@ so windows and words of a whole batch are hashed by a few array operations.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,12 @@ import pyarrow.compute as pc
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Powers kept between batches, enough for runs of texts of the usual size.
+_KEPT_POWERS = (1 << 20) + (1 << 17)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
+#: Bytes from which a word counts as long.
+_LONG_WORD = 128
 #: Bytes that separate words: space and the control characters tab to carriage return.
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
@@ -52,13 +57,22 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers[0]) < n:
-        size = max(n, 1 << 20)
-        for k, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers[0], _powers[1]
+    """Powers of the base and of its inverse; only tables of the usual size are kept."""
+    if len(_powers[0]) >= n:
+        return _powers[0], _powers[1]
+    tables = []
+    for base in (_BASE, _INVERSE):
+        steps = np.full(max(n, _KEPT_POWERS), base, np.uint64)
+        steps[0] = 1
+        tables.append(np.multiply.accumulate(steps))
+    if n <= _KEPT_POWERS:
+        _powers[:] = tables
+    return tables[0], tables[1]
+
+
+def forget_tables() -> None:
+    """Give back the memory of the power tables."""
+    _powers[:] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
@@ -107,7 +121,13 @@ def lower_case(data: np.ndarray) -> np.ndarray:
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased (A-Z) words of all texts, and each text's offsets in them."""
     start, end, at = word_ranges(data, offsets)
-    return range_hashes(prefix_sums(lower_case(data)), start, end), at
+    lowered = lower_case(data)
+    hashes = range_hashes(prefix_sums(lowered), start, end)
+    # Long texts of two letters can be made up so that their polynomials agree; these don't.
+    for k in np.flatnonzero(end - start > _LONG_WORD).tolist():
+        digest = blake2b(lowered[start[k]:end[k]].tobytes(), digest_size=8).digest()
+        hashes[k] = int.from_bytes(digest, "little")
+    return hashes, at
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:

@@ -24,6 +24,7 @@ from skytrace.llm.components import connected_components
 from skytrace.llm.hashing import mix, shingle_sets, text_runs
 from skytrace.llm.membership import bitmap, may_contain
 from skytrace.llm.streams import whole_groups
+from skytrace.llm.workers import start_work
 from skytrace.sources.tables import new_run_dir
 
 #: Shingles in a block of rows; a task holds two blocks of one group at a time.
@@ -76,6 +77,7 @@ def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
     ranges = 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_work("near duplicates")
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for _, data, at in text_runs(batch["text"]):
@@ -203,6 +205,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
         return spark.read.parquet(f"{folder}/{name}")
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_work("near duplicates")
         for batch in batches:
             sets = [(len(s), set_id(s)) for _, data, at in text_runs(batch["text"]) for s in shingle_sets(data, at, width)]
             size, key = zip(*sets) if sets else ((), ())
@@ -212,6 +215,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
                  pa.array(nodes, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "set_id", "nodes"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_work("near duplicates")
         for batch in batches:
             for _, data, at in text_runs(batch["text"]):
                 sets = {set_id(s): s for s in shingle_sets(data, at, width) if len(s)}
@@ -223,6 +227,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
                     yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(nodes)], ["signature", "node"])
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_work("near duplicates")
         for table in whole_groups(batches, "block", "n_shingles", BLOCK_SHINGLES // 2):
             sets = {}
             for first, data, at in text_runs(table["text"]):
@@ -280,8 +285,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
     similar_documents(docs, percent, width).where("n_shingles > 0").groupBy("doc_id", "text_hash").agg(
         F.max("first").alias("first"), F.count("*").alias("copies")).where("NOT first OR copies > 1").write.parquet(folder)
-    found = spark.read.parquet(folder).withColumnRenamed("doc_id", "_id").withColumnRenamed("text_hash", "_hash")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    docs, found = docs.alias("docs"), spark.read.parquet(folder).alias("found")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.xxhash64("docs.text") == F.col("found.text_hash"))
     kept = docs.join(found, same, "left_anti")
     repeated = found.where("first")
     if not repeated.isEmpty():

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +18,18 @@ from skytrace.sources.tables import new_run_dir
 #: Appended to every document in token files.
 END_ID = 2
 
-#: Key of the pseudonyms; a deployment passes its own secret to ``pseudonymize``.
-PSEUDONYM_KEY = "corpus-pseudonyms"
-
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def pseudonym_key() -> str:
+    """Secret key of the pseudonyms, from the environment variable PSEUDONYM_KEY.
+
+    Whoever has the key can recover the data. Without the variable, every run takes a random
+    key that is kept nowhere: values stay linked within the run, but not with other runs.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, in a session whose workers know this package."""
     ship_package(spark)
@@ -55,7 +64,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with the personal data in their texts replaced."""
-    return pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), PSEUDONYM_KEY)
+    return pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), pseudonym_key())
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from made_up_documents import odd_rows, table
 
 from skytrace.llm import queries
+from skytrace.llm.hashing import word_hashes
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +33,26 @@ def test_stages_pass_on_documents(spark, odd_folder):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, odd_folder).count() == rows
 
 
+def test_stages_keep_columns_named_like_their_helpers(spark, odd_folder):
+    named = {"_id": "1", "_hash": "'h'", "size": "77", "source_size": "2", "target": "3.5", "copies": "9", "finish": "'f'", "first": "'x'"}
+    docs = spark.read.parquet(f"{odd_folder}/documents.parquet").selectExpr("*", *[f"{v} AS {c}" for c, v in named.items()])
+    expected = docs.select(*named).distinct().collect()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, odd_folder)
+        assert kept.columns == docs.columns and kept.select(*named).distinct().collect() == expected, name
+
+
+def test_long_words_of_two_letters_differ():
+    # Strings of this kind have equal polynomials for every odd base.
+    first = "a"
+    while len(first) < 4096:
+        first += first.translate({97: 98, 98: 97})
+    texts = [first, first.translate({97: 98, 98: 97})]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    hashes, at = word_hashes(data, np.array([0, 4096, 8192]))
+    assert at.tolist() == [0, 1, 2] and hashes[0] != hashes[1]
+
+
 def test_the_whole_pipeline_takes_fewer_but_clean_documents(spark, sf001):
     out = corpus_pipeline.run(spark, sf001)
     total = spark.read.parquet(os.path.join(sf001, "documents.parquet")).count()
