@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.columns import is_daily_file_name
 from skytrace.operators import cleaning as cl
-from skytrace.operators import climb, distance, explore, first_reports, listing, quality, reports, resample, spans, takeoff_weight
+from skytrace.operators import climb, distance, explore, first_reports, listing, quality, reports, resample, simplify, spans, takeoff_weight
 from skytrace.operators.compare import compare_rows
 from skytrace.operators.days import rows_of_days, source_day_table, source_days
 from skytrace.operators.features import aggregate_tracks as aggregate, features_in_file_order as ranked_features
@@ -524,6 +524,11 @@ def track_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance.track_completeness(clean_tracks(spark, data_dir), read_flight_list(spark, data_dir))
 
 
+def simplify_ground_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that draw every flight's ground track to within half a nautical mile."""
+    return simplify.simplify_ground_tracks(_points(spark, data_dir))
+
+
 # --- stored summaries and proofs ----------------------------------------------------------
 
 def incremental_equals_full(spark: SparkSession, data_dir: str) -> DataFrame:
