@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.columns import is_daily_file_name
 from skytrace.operators import cleaning as cl
-from skytrace.operators import climb, distance, explore, first_reports, listing, quality, reports, resample, simplify, spans, takeoff_weight
+from skytrace.operators import (climb, cruise, distance, explore, first_reports, listing, quality, reports, resample,
+                                simplify, smoothing, spans, takeoff_weight)
 from skytrace.operators.compare import compare_rows
 from skytrace.operators.days import rows_of_days, source_day_table, source_days
 from skytrace.operators.features import aggregate_tracks as aggregate, features_in_file_order as ranked_features
@@ -514,6 +515,17 @@ def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample.resample_tracks(clean_tracks(spark, data_dir))
 
 
+def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reports with spikes removed and short holes filled by a running median."""
+    smoothed = smoothing.smooth_tracks(clean_tracks(spark, data_dir))
+    return smoothed.select("track_date", "flight_id", "timestamp", *smoothing.SMOOTHED_COLUMNS, "source_file", "source_row")
+
+
+def cruise_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of level flight of each clean track, with their altitude and speed."""
+    return cruise.cruise_levels(resample_tracks(spark, data_dir))
+
+
 def climb_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed and vertical rate of each clean track's climb through every altitude band."""
     return climb.climb_features(clean_tracks(spark, data_dir))
