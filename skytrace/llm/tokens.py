@@ -12,11 +12,14 @@ import numpy as np
 #: The tokenizer's split pattern never lets a token run from a visible character into white
 #: space, so a text may be cut before every white space that follows a visible character.
 _UNITS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: ASCII punctuation but for the apostrophe, which can start a token with letters.
-_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: White space before a space: there the space is no safe cut.
 _OTHER_CUTS = re.compile(r"[^\S\x1c-\x1f] ")
+#: Words of letters with ASCII punctuation behind them. Tokens never hold both, nor reach into
+#: the next word, so the model's merges find them in running text without the split pattern.
+_PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+[!-&(-/:-@\[-`{-~]*")
 _MAX_CACHED = 200_000
+#: New words encoded together as one text.
+_RUN = 64
 #: Byte-level vocabularies write a byte as the character of its number, or, where that isn't
 #: printable, as the next free character from 256 on.
 _SHOWN = {byte: chr(256 + k) for k, byte in enumerate([*range(33), *range(127, 161), 173])}
@@ -38,36 +41,45 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}  # by any other piece of text
-        self.letters: dict[str, bytes] = {}  # by word of letters only, after a space
         self.after_space: dict[str, bytes] = {}  # by word with its punctuation
         self._token_bytes: list[bytes] | None = None
+        self._opens_word: np.ndarray | None = None
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of many texts; most are cut at their spaces, which is fastest."""
         cut = [[] if _OTHER_CUTS.search(text) else text.split(" ") for text in texts]
         firsts = self._encode_units([words.pop(0) if words else text for text, words in zip(texts, cut)])
-        if len(self.after_space) > 2 * _MAX_CACHED:
+        if len(self.after_space) > 3 * _MAX_CACHED:
             self.after_space.clear()
         self._learn(list(set().union(*cut).difference(self.after_space)))
         get = self.after_space.__getitem__
         return [first + b"".join(map(get, words)) for first, words in zip(firsts, cut)]
 
     def _learn(self, words: list[str]) -> None:
-        """Ids of words that follow a space: letters and punctuation never share a token."""
-        if len(self.letters) > _MAX_CACHED:
-            self.letters.clear()
-        bare = [word.rstrip(_PUNCTUATION) for word in words]
-        tokenize, space = self.tokenizer.model.tokenize, _SHOWN[32]
-        for letters in set(bare).difference(self.letters):
-            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
-                shown = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_SHOWN)
-                self.letters[letters] = array("I", [token.id for token in tokenize(space + shown)]).tobytes()
-        ids = list(map(self.letters.get, bare))
-        ends = {word[len(letters):] for word, letters, of in zip(words, bare, ids) if of}
-        end_ids = dict(zip(ends, self._encode_units(list(ends))))
-        self.after_space.update((word, of + end_ids[word[len(letters):]]) for word, letters, of in zip(words, bare, ids) if of)
-        others = [word for word, of in zip(words, ids) if not of]
-        self.after_space.update(zip(others, self._encode_units([" " + word for word in others])))
+        """Ids of words that follow a space, encoded as running text, which is faster than one by one.
+
+        Only the first token of each word begins with a space, so these tokens part the words.
+        """
+        if self._opens_word is None:
+            self._opens_word = np.array([of.startswith(b" ") for of in self._bytes()])
+        plain = set(filter(_PLAIN.fullmatch, words))
+        ascii_words = set(filter(str.isascii, plain))
+        tokenize = self.tokenizer.model.tokenize
+        by_merges = lambda text: [token.id for token in tokenize(text)]
+        for group, encode in (
+                (ascii_words, lambda text: by_merges(text.replace(" ", _SHOWN[32]))),
+                (plain - ascii_words, lambda text: by_merges(text.encode().decode("latin-1").translate(_SHOWN))),
+                (set(words) - plain, lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids)):
+            group = list(group)
+            for start in range(0, len(group), _RUN):
+                run = group[start:start + _RUN]
+                ids = np.array(encode(" " + " ".join(run)), "<u4")
+                bounds = (4 * np.flatnonzero(self._opens_word[ids])).tolist()
+                if len(bounds) == len(run) and "" not in run:
+                    found = map(ids.tobytes().__getitem__, map(slice, bounds, bounds[1:] + [None]))
+                else:  # white space of other kinds
+                    found = self._encode_units([" " + word for word in run])
+                self.after_space.update(zip(run, found))
 
     def _encode_units(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > _MAX_CACHED:
@@ -86,10 +98,13 @@ class Encoder:
 
     def decode(self, ids: bytes) -> str:
         """Text of the ids, special tokens included, malformed UTF-8 replaced."""
+        return b"".join(map(self._bytes().__getitem__,
+                            np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+    def _bytes(self) -> list[bytes]:
         if self._token_bytes is None:
             self._token_bytes = _bytes_of_tokens(self.tokenizer)
-        return b"".join(map(self._token_bytes.__getitem__,
-                            np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+        return self._token_bytes
 
 
 def _bytes_of_tokens(tokenizer) -> list[bytes]:
