@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.llm.hashing import prefix_sums, text_runs, window_hashes
-from skytrace.llm.membership import BITS, bitmap
+from skytrace.llm.membership import bitmap, bits_for
 from skytrace.llm.tokens import Encoder, encoder
 from skytrace.llm.workers import start_work
 from skytrace.sources.tables import new_run_dir
@@ -53,8 +53,8 @@ def chunk_id(chunk: bytes) -> bytes:
     return blake2b(chunk, digest_size=16).digest()
 
 
-def _slot(digest: bytes) -> int:
-    return int.from_bytes(digest[:8], "little", signed=True) % BITS
+def _hash(digest: bytes) -> int:
+    return int.from_bytes(digest[:8], "little", signed=True)
 
 
 def encode_piece(of: Encoder, text: str) -> tuple[bytes, str, str, int, int]:
@@ -99,8 +99,8 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     ``docs`` has doc_id and text; a null text counts as empty, repeated rows are repeated in
     the result. Texts without shared chunks are encoded where they are read. Of the others
     only the pieces move: each shared chunk once to be encoded, its ids to every document.
-    A bitmap of fixed size tells the two kinds apart; where it errs, a chunk is encoded once
-    for one document.
+    A bitmap that grows with the number of shared chunks, up to 16 MB, tells the two kinds
+    apart; where it errs, a chunk is encoded once for one document.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "chunks")
     docs = docs.select("doc_id", "text")
@@ -110,14 +110,20 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             found = [chunk_id(chunk) for text in chunks(batch["text"]) for chunk in text]
             yield pa.RecordBatch.from_pydict({"chunk": pa.array(found, pa.binary()),
-                                              "slot": pa.array(map(_slot, found), pa.int64())})
+                                              "hashed": pa.array(map(_hash, found), pa.int64())})
 
-    shared = docs.select("text").mapInArrow(count, "chunk binary, slot long").groupBy("chunk", "slot").count()
-    known = np.unpackbits(np.frombuffer(bitmap(shared.where("count > 1"), "slot"), np.uint8), bitorder="little")
-    known = spark.sparkContext.broadcast(known)
+    counted = docs.select("text").mapInArrow(count, "chunk binary, hashed long").groupBy("chunk", "hashed").count()
+    counted.where("count > 1").select("hashed").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    size = bits_for(shared.count())
+    known = spark.sparkContext.broadcast(bitmap(shared, "hashed", size))
+
+    def is_shared(digest: bytes) -> bool:
+        slot = _hash(digest) % size
+        return known.value[slot >> 3] >> (slot & 7) & 1 == 1
 
     def has_shared(ids: list[bytes]) -> bool:
-        return any(known.value[_slot(i)] for i in ids)
+        return any(map(is_shared, ids))
 
     def encode_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start_work("tokens")
@@ -134,6 +140,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         schema = pa.schema([("doc_id", pa.int64()), ("document", pa.binary()), ("place", pa.int32()),
                             ("chunk", pa.binary()), ("text", pa.binary()), ("ids", pa.binary()), ("head", pa.string()),
                             ("tail", pa.string()), ("n_head", pa.int32()), ("n_tail", pa.int32())])
+        stored = set()  # chunks whose text this task has passed on
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows, of = [], encoder(tokenizer)
@@ -143,12 +150,14 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                     if not has_shared(ids):
                         continue
                     document = chunk_id(repr(doc_id).encode() + b"".join(ids))
-                    runs = groupby(zip(ids, text), lambda x: x[0] if known.value[_slot(x[0])] else None)
+                    runs = groupby(zip(ids, text), lambda x: x[0] if is_shared(x[0]) else None)
                     place = 0
                     for chunk, run in runs:
                         for one in ([b"".join(c for _, c in run)] if chunk is None else [c for _, c in run]):
                             piece = (None,) * 5 if chunk else encode_piece(of, one.decode())
-                            rows.append((doc_id, document, place, chunk, one if chunk else None, *piece))
+                            text_once = one if chunk and chunk not in stored else None
+                            stored.add(chunk)
+                            rows.append((doc_id, document, place, chunk, text_once, *piece))
                             place += 1
                 yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
@@ -175,7 +184,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     docs.mapInArrow(split, f"doc_id long, document binary, place int, chunk binary, text binary, {_PIECE}"
                     ).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
-    once = (pieces.where("chunk IS NOT NULL").groupBy("chunk").agg(F.min("text").alias("text"))
+    once = (pieces.where("text IS NOT NULL").groupBy("chunk").agg(F.min("text").alias("text"))
             .mapInArrow(encode_chunks, f"chunk binary, {_PIECE}"))
     fields = ["doc_id", "document", "place", "ids", "head", "tail", "n_head", "n_tail"]
     placed = (pieces.where("chunk IS NOT NULL").select("doc_id", "document", "place", "chunk").join(once, "chunk")

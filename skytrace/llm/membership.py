@@ -1,8 +1,8 @@
-"""A filter of fixed size that tells which keys can't be in a set.
+"""A filter of bounded size that tells which keys can't be in a set.
 
-Each key sets one of ``BITS`` bits by its hash. The bitmap is small enough to go to every
-task whatever the size of the set; the fuller it is, the more keys pass that are not in the
-set, so an exact join has to follow.
+Each key sets one bit by its hash. The bitmap is small enough to go to every task whatever
+the size of the set; the fuller it is, the more keys pass that are not in the set, so an
+exact join has to follow.
 """
 
 from __future__ import annotations
@@ -12,13 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 21
+#: 16 MB. A set of over 8 million keys fills such a bitmap more than one of fewer keys.
+MOST_BITS = 1 << 27
 
 
-def bitmap(keys: DataFrame, hashed: str | Column) -> bytes:
-    """Bitmap of the 64-bit hashes in a column; at most ``BITS`` small numbers are fetched."""
+def bits_for(n_keys: int) -> int:
+    """Size at which at most one in 16 bits is set, within ``BITS`` and ``MOST_BITS``."""
+    return min(MOST_BITS, max(BITS, 1 << (16 * n_keys - 1).bit_length()))
+
+
+def bitmap(keys: DataFrame, hashed: str | Column, size: int = BITS) -> bytes:
+    """Bitmap of the 64-bit hashes in a column; at most ``size`` small numbers are fetched."""
     hashed = F.col(hashed) if isinstance(hashed, str) else hashed
-    slots = keys.select(F.pmod(hashed, F.lit(BITS)).cast("int").alias("slot")).where("slot IS NOT NULL").distinct()
-    bits = np.zeros(BITS, np.uint8)
+    slots = keys.select(F.pmod(hashed, F.lit(size)).cast("int").alias("slot")).where("slot IS NOT NULL").distinct()
+    bits = np.zeros(size, np.uint8)
     bits[slots.toPandas()["slot"].to_numpy(np.int64)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
 
