@@ -58,6 +58,8 @@ ANY = "|".join(f"({p})" if kind == "secret" else p for kind, p in PATTERNS.items
 #: Usual groups of a card's digits; none begins like a year.
 CARD_FORM = (r"^[ -]?(?!19|20)(?:\d{13,19}|\d{8}[ -]\d{8}|\d{6}[ -]\d{13}|\d{4}[ -]\d{6}[ -]\d{4,5}"
              r"|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?)$")
+#: Country codes of telephone numbers: these of one or two digits, all others of three.
+COUNTRY_CODE = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ROUNDS = 8
 _SEPARATORS = " -()+./"
 
@@ -116,6 +118,15 @@ def _refill(form: Column, digits: Column) -> Column:
         c.between("0", "9"), digits.substr(place(i), F.lit(1))).otherwise(c)), "")
 
 
+def _phone(value: Column, key: str) -> Column:
+    """Permute the digits behind the country code, whichever way the number is written."""
+    def made(digits: Column) -> Column:
+        code = F.when(F.startswith(value, F.lit("+")), F.regexp_extract(digits, COUNTRY_CODE, 0)).otherwise("")
+        return F.concat(code, permute_characters(digits.substr(F.length(code) + 1, F.length(digits)), key))
+
+    return _let(_let(_digits(value), made), lambda digits: _refill(value, digits))
+
+
 def _check_sum(digits: Column) -> Column:
     """Luhn sum modulo 10: every second digit from the right counts double, less 9 above 9."""
     doubled = lambda d, i: F.when(i % 2 == 0, d).otherwise(d * 2 - F.when(d > 4, 9).otherwise(0))
@@ -189,8 +200,6 @@ def _date(value: Column, form: str, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """Pseudonym of one match of ``PATTERNS`` other than a secret; values that fail their check stay as they are."""
     is_a = lambda kind: value.rlike("^(?:" + PATTERNS[kind] + ")$")
-    all_but = lambda pattern: _let(F.regexp_extract(value, pattern, 0), lambda rest: F.concat(
-        F.left(value, F.length(value) - F.length(rest)), permute_characters(rest, key)))
     email_end = F.regexp_extract(value, r"\.[A-Za-z]{2,}$", 0)
     return (F.when(F.contains(value, F.lit("@")), F.concat(
         permute_characters(F.left(value, F.length(value) - F.length(email_end)), key), email_end))
@@ -198,8 +207,8 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_a("date"), _date(value, "yyyy-MM-dd", key))
         .when(value.rlike(r"^\d\d\.\d\d\.\d{4}$"), _date(value, "dd.MM.yyyy", key))
         .when(value.rlike(r"^\d\d/\d\d/\d{4}$"), _date(value, "dd/MM/yyyy", key))
-        .when(F.startswith(value, F.lit("+")), all_but(r"(?<=^\+\d{1,3})[^\d].*$|(?<=^\+\d\d)\d+$"))
-        .when(is_a("national_id") | is_a("phone"), permute_characters(value, key))
+        .when(is_a("national_id"), permute_characters(value, key))
+        .when(is_a("phone"), _phone(value, key))
         .otherwise(_cards(value, key)))
 
 
