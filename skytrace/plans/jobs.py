@@ -19,7 +19,7 @@ from skytrace.functions.columns import is_daily_file_name
 from skytrace.operators import cleaning as cl
 from skytrace.operators import (climb, cruise, distance, explore, first_reports, listing, quality, reports, resample,
                                 simplify, smoothing, spans, takeoff_weight)
-from skytrace.operators.compare import compare_rows
+from skytrace.operators.compare import compare_parts, compare_rows
 from skytrace.operators.days import rows_of_days, source_day_table, source_days
 from skytrace.operators.features import aggregate_tracks as aggregate, features_in_file_order as ranked_features
 from skytrace.operators.incremental import (partition_counts as count_partitions,
@@ -559,21 +559,18 @@ def incremental_equals_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_tracks_bucket_invariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning with several widths of time buckets, each compared with an unsplit run."""
-    pts, base = _points(spark, data_dir), new_run_dir(spark, "bucket-widths")
+    pts = _points(spark, data_dir)
+    days = source_days(pts)
 
     def cleaned(width: int) -> DataFrame:
-        _public(cl.clean_tracks(pts, bucket_minutes=width, hot_track_rows=None)).write.parquet(f"{base}/{width}")
-        return spark.read.parquet(f"{base}/{width}").withColumn("bucket_minutes", F.lit(width))
-
-    unsplit = cleaned(UNSPLIT_MINUTES)
-    runs = [(width, cleaned(width)) for width in BUCKET_WIDTHS]
-    keys = ["bucket_minutes", "track_date"]
-    rows = reduce(DataFrame.unionByName, [run for _, run in runs])
-    expected = unsplit.withColumn("bucket_minutes", F.explode(F.array(*[F.lit(width) for width in BUCKET_WIDTHS])))
-    tracks = rows.groupBy(*keys).agg(F.count_distinct("flight_id").alias("tracks"))
-    return compare_rows(rows, expected, keys).join(tracks, keys, "left").na.fill(0, ["tracks"]).select(
-        *keys, "tracks", F.col("found_rows").alias("points"), F.col("missing_rows").alias("missing_points"),
-        F.col("extra_rows").alias("extra_points"))
+        return _public(cl.clean_tracks(pts, days=days, bucket_minutes=width, hot_track_rows=None))
+
+    widths = F.explode(F.array(*[F.lit(width) for width in BUCKET_WIDTHS]))
+    expected = cleaned(UNSPLIT_MINUTES).withColumn("bucket_minutes", widths)
+    rows = reduce(DataFrame.unionByName, [cleaned(width).withColumn("bucket_minutes", F.lit(width)) for width in BUCKET_WIDTHS])
+    compared = compare_parts(rows, expected, ["bucket_minutes", "track_date"], "flight_id", new_run_dir(spark, "bucket-widths"))
+    return compared.select("bucket_minutes", "track_date", F.col("found_parts").alias("tracks"), F.col("found_rows").alias("points"),
+                           F.col("missing_rows").alias("missing_points"), F.col("extra_rows").alias("extra_points"))
 
 
 def departure_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
+import io
 import math
 import os
 from datetime import date, datetime, timedelta
@@ -11,9 +13,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from skytrace.operators import climb, distance, first_reports, resample, spans, takeoff_weight
+from skytrace.operators import (climb, cruise, distance, first_reports, resample, sequence, smoothing, spans,
+                                 takeoff_weight)
 from skytrace.operators.cleaning import clean_tracks
-from skytrace.operators.compare import compare_rows
+from skytrace.operators.compare import compare_parts, compare_rows
 from skytrace.operators.days import source_days
 from skytrace.plans import jobs
 from skytrace.plans.pipeline import build_flight_dataset, run_cleaning, set_bad_points_aside
@@ -135,6 +138,20 @@ def test_rows_are_compared_as_often_as_they_occur(spark):
     assert sorted(map(tuple, rows)) == [(1, 2, 4, 2, 0), (2, 2, 1, 0, 1), (3, 1, 0, 0, 1)]
 
 
+def test_parts_with_different_rows_are_compared_row_by_row(spark, scratch_dir):
+    """Equal parts, a value moved between nullable columns, a repeated row, other rows of equal number, and missing parts."""
+    table = lambda rows: spark.createDataFrame(rows, "day int, flight long, a double, b double")
+    equal = [(1, 1, 0.5, NAN), (1, 1, 0.5, NAN), (1, 2, None, None)]
+    found = table([*equal, (2, 1, 1.0, None), (2, 2, 3.0, 3.0), (2, 2, 3.0, 3.0), (3, 1, 1.0, 2.0), (4, 1, 1.0, 1.0), (None, 1, 1.0, 1.0)])
+    full = table([*equal, (2, 1, None, 1.0), (2, 2, 3.0, 3.0), (3, 1, 2.0, 1.0), (5, 1, 1.0, 1.0), (None, 1, 1.0, 1.0)])
+    for n, (one, other) in enumerate([(found, full), (full, full)]):
+        got = compare_parts(one, other, ["day"], "flight", f"{scratch_dir}/{n}")
+        flights = {r.day: r.n for r in one.groupBy("day").agg(F.count_distinct("flight").alias("n")).collect()}
+        assert {r.day: r.found_parts for r in got.collect() if r.found_parts} == flights
+        assert normalized(got.drop("found_parts").select(compare_rows(one, other, ["day"]).columns).collect()) == normalized(
+            compare_rows(one, other, ["day"]).collect())
+
+
 def test_resumed_cleaning_with_stored_first_reports_equals_a_full_run(spark, sf001, scratch_dir):
     points, stored = read_points(spark, sf001), f"{scratch_dir}/first"
     days = source_days(points)
