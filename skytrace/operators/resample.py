@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions.columns import has_value, interval_seconds, minute_bucket, minute_time
-from skytrace.operators.sequence import BUCKET
+from skytrace.operators.sequence import BUCKET, spread
 from skytrace.schema import DEFAULT_BUCKET_MINUTES
 
 RESAMPLED_COLUMNS = ("latitude", "longitude", "altitude", "groundspeed")
@@ -44,9 +44,12 @@ def resample_tracks(clean: DataFrame, columns: tuple[str, ...] = RESAMPLED_COLUM
     Null and NaN are skipped column by column; without a value on one side the result is
     null. Of several reports at one time the lowest value counts.
 
-    Neighbours are looked for within (flight, time bucket). Where they lie in another bucket,
-    they come from a small table of the first and last values of each bucket, so a long
-    flight is spread over many tasks. The result does not depend on the width of the buckets.
+    Of each minute's reports only the first and last value of every column are kept, so a flight
+    that reports many times a second costs no more than others from there on. Neighbours are
+    looked for within (flight, time bucket). Where they lie in another bucket, they come from a
+    small table of the first and last values of each bucket, so a long flight is spread over
+    many tasks. The result does not depend on the width of the buckets. The reports are counted
+    first to find the number of tasks, which is quick for a stored table.
     """
     timed = clean.where(F.col("timestamp").isNotNull())
     values = [F.when(has_value(c), F.col(c)).alias(c) for c in columns]
@@ -54,16 +57,18 @@ def resample_tracks(clean: DataFrame, columns: tuple[str, ...] = RESAMPLED_COLUM
                            "timestamp", *values, F.lit(False).alias("_grid"))
     grid = full_minutes(timed, bucket_minutes).select(
         "*", *[F.lit(None).cast("double").alias(c) for c in columns], F.lit(True).alias("_grid"))
-    # One exchange on (flight, bucket) serves the grouping by time, the windows and the join.
-    moments = (reports.unionByName(grid).repartition("flight_id", BUCKET)
-                      .groupBy("track_date", "flight_id", BUCKET, "timestamp")
-                      .agg(*[F.min(c).alias(c) for c in columns], F.bool_or("_grid").alias("_grid")))
-    dated = {c: F.when(F.col(c).isNotNull(), F.struct(F.col("timestamp").alias("t"), F.col(c).alias("v")))
-             for c in columns}
-
-    chunks = moments.groupBy("flight_id", BUCKET).agg(
-        *[F.min(dated[c]).alias(f"_first_{c}") for c in columns],
-        *[F.max(dated[c]).alias(f"_last_{c}") for c in columns])
+    # One exchange on (flight, bucket) serves the grouping by minute, the windows and the join.
+    placed = spread(reports.unionByName(grid), clean.count(), "flight_id", BUCKET)
+    # The lowest of several values at one time comes first; with its sign changed it also comes last.
+    dated = lambda c, value: F.when(F.col(c).isNotNull(), F.struct(F.col("timestamp").alias("t"), value.alias("v")))
+    minutes = (placed.groupBy("track_date", "flight_id", BUCKET, minute_bucket("timestamp", 1).alias("_minute"))
+                     .agg(*[F.min(dated(c, F.col(c))).alias(f"_first_{c}") for c in columns],
+                          *[F.max(dated(c, -F.col(c))).alias(f"_last_{c}") for c in columns],
+                          F.bool_or("_grid").alias("_grid")))
+
+    chunks = minutes.groupBy("flight_id", BUCKET).agg(
+        *[F.min(f"_first_{c}").alias(f"_first_{c}") for c in columns],
+        *[F.max(f"_last_{c}").alias(f"_last_{c}") for c in columns])
     by_bucket = Window.partitionBy("flight_id").orderBy(BUCKET)
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     later = by_bucket.rowsBetween(1, Window.unboundedFollowing)
@@ -72,18 +77,23 @@ def resample_tracks(clean: DataFrame, columns: tuple[str, ...] = RESAMPLED_COLUM
         *[F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_earlier_{c}") for c in columns],
         *[F.first(f"_first_{c}", ignorenulls=True).over(later).alias(f"_later_{c}") for c in columns])
 
-    by_time = Window.partitionBy("flight_id", BUCKET).orderBy("timestamp")
-    up_to = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    onwards = by_time.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    neighbours = moments.select(
-        "track_date", "flight_id", BUCKET, "timestamp", "_grid",
-        *[F.last(dated[c], ignorenulls=True).over(up_to).alias(f"_before_{c}") for c in columns],
-        *[F.first(dated[c], ignorenulls=True).over(onwards).alias(f"_after_{c}") for c in columns])
+    by_minute = Window.partitionBy("flight_id", BUCKET).orderBy("_minute")
+    before = by_minute.rowsBetween(Window.unboundedPreceding, -1)
+    onwards = by_minute.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    neighbours = minutes.select(
+        "track_date", "flight_id", BUCKET, minute_time("_minute").alias("timestamp"), "_grid",
+        *[F.col(f"_first_{c}") for c in columns],
+        *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_before_{c}") for c in columns],
+        *[F.first(f"_first_{c}", ignorenulls=True).over(onwards).alias(f"_after_{c}") for c in columns])
     filled = neighbours.where("_grid").join(beyond, ["flight_id", BUCKET])
-    return filled.select(
-        "track_date", "flight_id", F.col("timestamp").alias("minute"),
-        *[_between(F.coalesce(f"_before_{c}", f"_earlier_{c}"), F.coalesce(f"_after_{c}", f"_later_{c}")).alias(c)
-          for c in columns])
+
+    def value(c: str) -> Column:
+        last, now = F.coalesce(f"_before_{c}", f"_earlier_{c}"), F.col(f"_first_{c}")
+        last = F.when(last.isNotNull(), F.struct(last["t"].alias("t"), (-last["v"]).alias("v")))
+        return _between(F.when(now["t"] == F.col("timestamp"), now).otherwise(last),
+                        F.coalesce(f"_after_{c}", f"_later_{c}"))
+
+    return filled.select("track_date", "flight_id", F.col("timestamp").alias("minute"), *[value(c).alias(c) for c in columns])
 
 
 def _between(before: Column, after: Column) -> Column:

@@ -25,6 +25,18 @@ from skytrace.schema import DEFAULT_BUCKET_MINUTES, DEFAULT_BUCKET_ROWS
 
 BUCKET = "_bucket"
 
+#: Reports that a task sorts at a time where whole reports or their values are put in order.
+TASK_ROWS = 250_000
+
+
+def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` over as many tasks as ``n_rows`` rows need.
+
+    Reports take up little room in a shuffle, but many times more in memory. Partitions sized
+    by their shuffled bytes would therefore need more memory the more reports there are.
+    """
+    return rows.repartition(max(1, -(-n_rows // TASK_ROWS)), *keys)
+
 
 def with_bucket(rows: DataFrame, ts: str = "timestamp",
                 bucket_minutes: int = DEFAULT_BUCKET_MINUTES, key: str | None = None,

@@ -152,6 +152,19 @@ def test_parts_with_different_rows_are_compared_row_by_row(spark, scratch_dir):
             compare_rows(one, other, ["day"]).collect())
 
 
+def plan_of(rows) -> str:
+    """The physical plan as Spark explains it."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def test_more_reports_mean_more_tasks_for_resampling(tracks, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 20)
+    exchanges = plan_of(resample.resample_tracks(tracks))
+    assert f", {-(-tracks.count() // 20)}), REPARTITION_BY_NUM" in exchanges
+
+
 def test_resumed_cleaning_with_stored_first_reports_equals_a_full_run(spark, sf001, scratch_dir):
     points, stored = read_points(spark, sf001), f"{scratch_dir}/first"
     days = source_days(points)
