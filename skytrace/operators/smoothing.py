@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions.columns import has_value, minute_bucket
-from skytrace.operators.sequence import BUCKET
+from skytrace.operators.sequence import BUCKET, spread
 from skytrace.schema import DEFAULT_BUCKET_MINUTES
 
 SMOOTHED_COLUMNS = ("altitude", "groundspeed", "vertical_rate")
@@ -29,15 +29,15 @@ def smooth_tracks(clean: DataFrame, columns: tuple[str, ...] = SMOOTHED_COLUMNS,
 
     Medians are taken within (flight, time bucket). Reports near the edge of a bucket are
     also sent to the bucket beyond it, as neighbours only, so a long flight is spread over
-    many tasks and the result does not depend on the width of the buckets.
+    many tasks and the result does not depend on the width of the buckets. The reports are
+    counted first to find the number of tasks, which is quick for a stored table.
     """
     near = F.lit(reach)
     bucket = lambda ts: minute_bucket(ts, bucket_minutes)
     own = bucket(F.col("timestamp"))
     placed = (clean.where(F.col("timestamp").isNotNull())
-                   .withColumn(BUCKET, F.explode(F.sequence(bucket(F.col("timestamp") - near), bucket(F.col("timestamp") + near))))
-                   .repartition("flight_id", BUCKET)
-                   .dropDuplicates(["flight_id", BUCKET, "source_file", "source_row"]))
+                   .withColumn(BUCKET, F.explode(F.sequence(bucket(F.col("timestamp") - near), bucket(F.col("timestamp") + near)))))
+    placed = spread(placed, clean.count(), "flight_id", BUCKET).dropDuplicates(["flight_id", BUCKET, "source_file", "source_row"])
     micros = reach // timedelta(microseconds=1)
     frame = (f"(PARTITION BY flight_id, {BUCKET} ORDER BY timestamp RANGE BETWEEN "
              f"INTERVAL '{micros / 1e6:.6f}' SECOND PRECEDING AND INTERVAL '{micros / 1e6:.6f}' SECOND FOLLOWING)")

@@ -170,6 +170,12 @@ def test_more_reports_mean_more_tasks_for_cruise_levels(tracks, monkeypatch):
     assert f", {-(-tracks.count() // 20)}), REPARTITION_BY_NUM" in plan_of(cruise.cruise_levels(resample.resample_tracks(tracks)))
 
 
+def test_more_reports_mean_more_tasks_for_smoothing(tracks, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 20)
+    reports = tracks.withColumns({"source_file": F.lit("2023-04-03.parquet"), "source_row": F.monotonically_increasing_id()})
+    assert f", {-(-tracks.count() // 20)}), REPARTITION_BY_NUM" in plan_of(smoothing.smooth_tracks(reports))
+
+
 def test_resumed_cleaning_with_stored_first_reports_equals_a_full_run(spark, sf001, scratch_dir):
     points, stored = read_points(spark, sf001), f"{scratch_dir}/first"
     days = source_days(points)
