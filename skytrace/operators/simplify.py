@@ -30,12 +30,13 @@ def simplify_ground_tracks(points: DataFrame, tolerance_metres: float = TOLERANC
     one more would break the bound. Reports without flight, time or position have no part;
     repeated reports count once.
 
-    A flight's reports pass through one task in order of time, longitude and latitude. Only
+    A flight's reports pass through one task in order of time, longitude and latitude, where
+    repeated ones follow each other and are dropped. Spark sorts them, on disk if need be; only
     those after the last kept report are held in memory, not the flight.
     """
     located = F.col("flight_id").isNotNull() & F.col("timestamp").isNotNull() & has_value("latitude") & has_value("longitude")
     order = ["flight_id", "timestamp", "longitude", "latitude"]
-    rows = points.where(located).select(order).repartition("flight_id").dropDuplicates().sortWithinPartitions(*order)
+    rows = points.where(located).select(order).repartition("flight_id").sortWithinPartitions(*order)
     return rows.mapInArrow(_thinner(tolerance_metres / 1000 / EARTH_RADIUS_KM), rows.schema)
 
 
@@ -107,8 +108,17 @@ def _thinner(tolerance: float):
         import pyarrow as pa
 
         def flights():
-            """Pieces of the input that belong to one flight."""
+            """Pieces of the input that belong to one flight, without repeated reports."""
+            before = None
             for batch in batches:
+                if not batch.num_rows:
+                    continue
+                columns = [column.to_numpy() for column in batch.columns]
+                new = np.ones(batch.num_rows, bool)
+                new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+                new[0] = before is None or any(column[0] != value for column, value in zip(columns, before))
+                before = [column[-1] for column in columns]
+                batch = batch.filter(pa.array(new))
                 ids = batch["flight_id"].to_numpy()
                 bounds = [0, *(np.flatnonzero(np.diff(ids)) + 1).tolist(), len(ids)]
                 yield from (batch.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a)

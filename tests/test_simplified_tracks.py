@@ -63,3 +63,11 @@ def test_bound_holds_and_no_kept_report_is_needless(spark, sf001):
             _check([tuple(r[1:]) for r in reports if r[0] == flight], [tuple(r)[1:] for r in kept if r.flight_id == flight])
     assert {r.flight_id for r in found} == {0, 1, 2, 3, 4, 5, 7}
     assert sum(r.flight_id == 0 for r in found) == 2 and len(real) < len(points) / 3
+
+
+def test_repeated_reports_are_dropped_in_order_without_a_table_of_all_reports(spark, capsys):
+    reports = [(1, datetime(2023, 4, 3), 1.0, 1.0), (1, datetime(2023, 4, 4), 2.0, 9.0)]
+    thinned = simplify_ground_tracks(spark.createDataFrame(reports * 5, SCHEMA))
+    thinned.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert sorted(map(tuple, thinned.collect())) == reports
