@@ -101,10 +101,12 @@ def held_out(doc_id: Column) -> Column:
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from preferences between labelled ones."""
     labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    docs = read_table(spark, data_dir, "documents")
+    folder = new_run_dir(spark, "text-features")
+    read_table(spark, data_dir, "documents").select(
+        "doc_id", quality_ranking.text_features("text").alias("features")).write.parquet(folder)
+    docs = spark.read.parquet(folder)
     model = quality_ranking.learn_quality(docs, labels)
-    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
-                         model.score(quality_ranking.text_features("text")).alias("score"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("features")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality_ranking.KEEP_FROM).cast("int"))
 
 

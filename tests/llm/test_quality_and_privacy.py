@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from made_up_documents import odd_rows, prose, table
 from pyspark.sql import functions as F
@@ -64,6 +65,25 @@ def test_quality_of_odd_tables(spark, odd, empty):
     assert quality_ranking.keep_good(empty, labels([(6, 1, "")])).count() == 0
 
 
+def test_every_pair_of_labelled_documents_counts(spark):
+    """Weights and cut equal those of a fit over all pairs at once."""
+    random = np.random.default_rng(3)
+    quality = np.arange(400) % 5 > 0
+    x = random.random((400, len(quality_ranking.features("")))) + quality[:, None] * np.linspace(0, 0.4, 13)
+    rows = [(int(q), (row ** 2).tolist()) for q, row in zip(quality, x)]
+    model = quality_ranking.fit_preferences(spark.createDataFrame(rows, "quality int, features array<double>"))
+    scale = x.std(axis=0) + 1e-3
+    pairs = ((x[quality][:, None] - x[~quality]) / scale).reshape(-1, 13)
+    weights = np.zeros(13)
+    for _ in range(30):
+        lost = 1 / (1 + np.exp(pairs @ weights))
+        curve = (pairs * (lost * (1 - lost))[:, None]).T @ pairs / len(pairs) + 1e-3 * np.eye(13)
+        weights += np.linalg.solve(curve, pairs.T @ lost / len(pairs) - 1e-3 * weights)
+    assert np.allclose(np.array(model.weights) * scale, weights, atol=0.02)
+    scores = np.sort(x @ np.array(model.weights))
+    assert np.isclose(model.cut, scores[79:81].mean())
+
+
 def luhn(number: str) -> bool:
     digits = [int(c) for c in reversed(number) if c.isdigit()]
     return sum(d if k % 2 == 0 else d * 2 - 9 * (d > 4) for k, d in enumerate(digits)) % 10 == 0
