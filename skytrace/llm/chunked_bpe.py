@@ -74,6 +74,21 @@ def encode_piece(of: Encoder, text: str) -> tuple[bytes, str, str, int, int]:
     return ids, text[:first[0]], text[last[0]:], len(first[1]) // 4, len(last[1]) // 4
 
 
+def packed(ids: bytes) -> bytes:
+    """Ids with the lower halves of all before the upper ones, which are mostly zero and so compress to nothing."""
+    return np.frombuffer(ids, "<u2").reshape(-1, 2).T.tobytes()
+
+
+def unpacked(ids: bytes) -> bytes:
+    return np.frombuffer(ids, "<u2").reshape(2, -1).T.tobytes()
+
+
+def packed_piece(of: Encoder, text: bytes) -> tuple[bytes, str, str, int, int]:
+    """``encode_piece`` as it is sent to other tasks."""
+    ids, *rest = encode_piece(of, text.decode())
+    return packed(ids), *rest
+
+
 def join_pieces(of: Encoder, pieces: list[tuple]) -> bytes:
     """Ids of the whole text from its pieces, encoding the text around every join again."""
     out, waiting = [], ""
@@ -135,36 +150,46 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 ids = encoder(tokenizer).encode_all([text or "" for text in rows["text"].to_pylist()])
                 yield _encoded(rows["doc_id"], ids, encoder(tokenizer))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        """(doc_id, document, place, chunk, text) in texts with shared chunks; what lies between these has no chunk."""
         start_work("tokens")
-        schema = pa.schema([("doc_id", pa.int64()), ("document", pa.binary()), ("place", pa.int32()),
-                            ("chunk", pa.binary()), ("text", pa.binary()), ("ids", pa.binary()), ("head", pa.string()),
-                            ("tail", pa.string()), ("n_head", pa.int32()), ("n_tail", pa.int32())])
-        stored = set()  # chunks whose text this task has passed on
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                rows, of = [], encoder(tokenizer)
-                part = batch.slice(start, 500)
+                rows, part = [], batch.slice(start, 500)
                 for doc_id, text in zip(part["doc_id"].to_pylist(), chunks(part["text"])):
                     ids = [chunk_id(chunk) for chunk in text]
                     if not has_shared(ids):
                         continue
                     document = chunk_id(repr(doc_id).encode() + b"".join(ids))
                     runs = groupby(zip(ids, text), lambda x: x[0] if is_shared(x[0]) else None)
-                    place = 0
-                    for chunk, run in runs:
-                        for one in ([b"".join(c for _, c in run)] if chunk is None else [c for _, c in run]):
-                            piece = (None,) * 5 if chunk else encode_piece(of, one.decode())
-                            text_once = one if chunk and chunk not in stored else None
-                            stored.add(chunk)
-                            rows.append((doc_id, document, place, chunk, text_once, *piece))
-                            place += 1
-                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+                    pieces = [(chunk, one) for chunk, run in runs
+                              for one in ([b"".join(c for _, c in run)] if chunk is None else [c for _, c in run])]
+                    rows += [(doc_id, document, place, *piece) for place, piece in enumerate(pieces)]
+                yield rows
+
+    def shared_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed_on = set()  # a task passes each chunk on once
+        for rows in parts(batches):
+            new = {chunk: text for *_, chunk, text in rows if chunk and chunk not in passed_on}
+            passed_on.update(new)
+            yield pa.RecordBatch.from_arrays([pa.array(new, pa.binary()), pa.array(new.values(), pa.binary())], ["chunk", "text"])
+
+    def shared_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("doc_id", pa.int64()), ("document", pa.binary()), ("place", pa.int32()), ("chunk", pa.binary())])
+        for rows in parts(batches):
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows if row[3]], schema)
+
+    def encode_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("doc_id", pa.int64()), ("document", pa.binary()), ("place", pa.int32()), ("ids", pa.binary()),
+                            ("head", pa.string()), ("tail", pa.string()), ("n_head", pa.int32()), ("n_tail", pa.int32())])
+        for rows in parts(batches):
+            found = [(*row[:3], *packed_piece(encoder(tokenizer), row[4])) for row in rows if not row[3]]
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start_work("tokens")
         for batch in batches:
-            pieces = [encode_piece(encoder(tokenizer), text.decode()) for text in batch["text"].to_pylist()]
+            pieces = [packed_piece(encoder(tokenizer), text) for text in batch["text"].to_pylist()]
             ids, head, tail, n_head, n_tail = zip(*pieces) if pieces else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch["chunk"], pa.array(ids, pa.binary()), pa.array(head, pa.string()), pa.array(tail, pa.string()),
@@ -177,18 +202,16 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, of_document in groupby(rows, lambda row: row["document"]):
             places = [list(same) for _, same in groupby(of_document, lambda row: row["place"])]
-            ids = join_pieces(encoder(tokenizer), [tuple(same[0][n] for n in names) for same in places])
+            pieces = [tuple(same[0][n] for n in names) for same in places]
+            ids = join_pieces(encoder(tokenizer), [(unpacked(ids), *rest) for ids, *rest in pieces])
             doc_id, copies = places[0][0]["doc_id"], len(places[0])  # repeated rows
             yield _encoded(pa.array([doc_id] * copies, pa.int64()), [ids] * copies, encoder(tokenizer))
 
-    docs.mapInArrow(split, f"doc_id long, document binary, place int, chunk binary, text binary, {_PIECE}"
-                    ).write.parquet(f"{folder}/pieces")
-    pieces = spark.read.parquet(f"{folder}/pieces")
-    once = (pieces.where("text IS NOT NULL").groupBy("chunk").agg(F.min("text").alias("text"))
+    # Reading the documents again costs less than storing their pieces between these steps.
+    once = (docs.mapInArrow(shared_texts, "chunk binary, text binary").groupBy("chunk").agg(F.min("text").alias("text"))
             .mapInArrow(encode_chunks, f"chunk binary, {_PIECE}"))
-    fields = ["doc_id", "document", "place", "ids", "head", "tail", "n_head", "n_tail"]
-    placed = (pieces.where("chunk IS NOT NULL").select("doc_id", "document", "place", "chunk").join(once, "chunk")
-              .select(*fields).union(pieces.where("chunk IS NULL").select(*fields)))
+    placed = (docs.mapInArrow(shared_places, "doc_id long, document binary, place int, chunk binary").join(once, "chunk").drop("chunk")
+              .union(docs.mapInArrow(encode_between, f"doc_id long, document binary, place int, {_PIECE}")))
     joined = placed.repartition("document").sortWithinPartitions("document", "place")
     return docs.mapInArrow(encode_alone, _ENCODED).union(joined.mapInArrow(join_all, _ENCODED))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from made_up_documents import odd_rows, prose, table
@@ -35,6 +36,21 @@ def test_passages_shared_at_any_place_are_joined_exactly(spark, vocabulary):
     assert Counter((r.doc_id, bytes(r.ids)) for r in got) == expected(rows, vocabulary)
 
 
+def test_only_hashes_of_shared_passages_are_stored(spark, vocabulary, scratch_dir, monkeypatch):
+    monkeypatch.setattr(chunked_bpe, "new_run_dir", lambda *_: f"{scratch_dir}/chunks")
+    rows = [(i, prose(1, 4000) + prose(i + 2, 4000), None) for i in range(20)]
+    got = chunked_bpe.encode_documents(table(spark, rows), vocabulary).collect()
+    assert Counter((r.doc_id, bytes(r.ids)) for r in got) == expected(rows, vocabulary)
+    stored = sum(p.stat().st_size for p in Path(scratch_dir).rglob("*.parquet"))
+    assert 0 < stored < sum(len(text) for _, text, _ in rows) / 20
+
+
+def test_packed_ids_of_any_size_are_unpacked_again():
+    ids = np.array([0, 1, 65535, 65536, 2**32 - 1], "<u4").tobytes()
+    assert chunked_bpe.unpacked(chunked_bpe.packed(ids)) == ids
+    assert chunked_bpe.unpacked(chunked_bpe.packed(b"")) == b""
+
+
 def test_decoding_stored_ids_gives_the_text_back(spark, odd, vocabulary):
     encoded = chunked_bpe.encode_documents(odd, vocabulary).select("doc_id", "ids")
     got = chunked_bpe.decode_documents(encoded, vocabulary).collect()
