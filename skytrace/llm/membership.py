@@ -8,7 +8,8 @@ exact join has to follow.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BITS = 1 << 21
@@ -31,7 +32,16 @@ def bitmap(keys: DataFrame, hashed: str | Column, size: int = BITS) -> bytes:
 
 
 def may_contain(bits: bytes, hashed: Column) -> Column:
-    """False only for hashes that are surely not in the set."""
-    slot = F.pmod(hashed, F.lit(BITS))
-    byte = F.lit(bytearray(bits)).substr((F.floor(slot / 8) + 1).cast("int"), F.lit(1))
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("bigint"), (slot % 8).cast("int")) == 1
+    """False only for hashes that are surely not in the set; null for null.
+
+    The bitmap is broadcast. As a literal it would be spelt out wherever Spark describes the plan.
+    """
+    known = SparkSession.active().sparkContext.broadcast(bits)
+
+    @F.arrow_udf("boolean")
+    def is_set(slots: pa.Array) -> pa.Array:
+        slot = slots.fill_null(0).to_numpy(zero_copy_only=False)
+        found = np.frombuffer(known.value, np.uint8)[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
+        return pa.array(found, mask=slots.is_null().to_numpy(zero_copy_only=False))
+
+    return is_set(F.pmod(hashed, F.lit(BITS)))

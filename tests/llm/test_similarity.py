@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 import re
 from collections import Counter, defaultdict
@@ -11,7 +13,7 @@ import pytest
 from made_up_documents import WORDS, odd_rows, prose, table
 from pyspark.sql import functions as F
 
-from skytrace.llm import jaccard_join, repeated_text, sketches
+from skytrace.llm import jaccard_join, membership, repeated_text, sketches
 from skytrace.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -186,3 +188,15 @@ def test_signatures_that_occur_once_are_told_apart(spark):
     marked = jaccard_join.repeated_signatures(spark.createDataFrame(rows, "part long, packed binary"))
     assert jaccard_join.is_repeated(marked, twice).all()
     assert jaccard_join.is_repeated(marked, once).mean() < 0.01
+
+
+def test_key_filter_keeps_all_keys_and_stays_out_of_the_plan(spark):
+    keys = spark.range(0, 3000, 3).withColumn("hashed", F.xxhash64("id"))
+    bits = membership.bitmap(keys, "hashed")
+    rows = spark.range(3000).withColumn("hashed", F.when(F.col("id") != 4, F.xxhash64("id")))
+    found = rows.where(membership.may_contain(bits, F.col("hashed")))
+    got = {r.id for r in found.collect()}
+    assert set(range(0, 3000, 3)) <= got and 4 not in got and len(got) < 1100
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        found.explain(True)
+    assert len(plan.getvalue()) < 10_000
