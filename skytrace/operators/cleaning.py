@@ -87,7 +87,8 @@ def clean_moving_tracks(stitched: DataFrame, *, attribution: str = "departure",
                                  "flight_id", max_gap)
     # The bucket spreads a flight with very many reports over many tasks.
     buckets = moving.select("track_date", "flight_id", BUCKET).distinct().join(flagged, ["track_date", "flight_id"])
-    return moving.join(buckets, ["track_date", "flight_id", BUCKET], "left_anti")
+    judged = moving.join(buckets.withColumn("_flagged", F.lit(True)), ["track_date", "flight_id", BUCKET], "left")
+    return judged.where(F.col("_flagged").isNull()).select(moving.columns)
 
 
 def track_verdicts(stitched: DataFrame, *, gap_order: str = "event_time",
@@ -141,8 +142,8 @@ def drop_gapped_tracks(points: DataFrame, *, max_gap: timedelta = DEFAULT_MAX_GA
 
     No day attribution: the whole flight, over all files, is the track.
     """
-    from skytrace.operators.sequence import with_bucket
+    from skytrace.operators.sequence import spread, with_bucket
     columns = list(points.columns)
     moving = filter_moving(points.where(F.col("flight_id").isNotNull()))
     moving = with_bucket(moving, "timestamp", bucket_minutes, "flight_id", hot_track_rows)
-    return drop_gapped(moving, ["flight_id"], max_gap).select(*columns)
+    return drop_gapped(spread(moving, points.count(), "flight_id", BUCKET), ["flight_id"], max_gap).select(*columns)

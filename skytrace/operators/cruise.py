@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions.columns import minute_bucket
+from skytrace.operators.sequence import spread
 
 METRES_PER_FOOT = 0.3048
 #: Altitudes of a level minute and its neighbours differ by less than this.
@@ -20,7 +21,8 @@ LEVEL_REACH = 2
 FLYING_KNOTS = 100.0
 
 
-def cruise_levels(resampled: DataFrame, level_metres: float = LEVEL_METRES, flying_knots: float = FLYING_KNOTS) -> DataFrame:
+def cruise_levels(resampled: DataFrame, level_metres: float = LEVEL_METRES, flying_knots: float = FLYING_KNOTS,
+                  n_minutes: int | None = None) -> DataFrame:
     """One row per longest run of successive level minutes of a flight, with its mean altitude and speed.
 
     ``resampled`` has one row per flight and full minute (see ``operators.resample``). A
@@ -28,9 +30,11 @@ def cruise_levels(resampled: DataFrame, level_metres: float = LEVEL_METRES, flyi
     minutes before to two minutes after are all known and differ by less than ``level_metres``.
 
     A clean track has no step over the allowed gap and comes from two daily files, so its
-    minutes are few enough for one task whatever the number of its reports.
+    minutes are few enough for one task whatever the number of its reports. ``n_minutes``, the
+    number of rows, sets the number of tasks; if it is not given, the rows are counted first.
     """
     minutes = resampled.select("flight_id", "minute", "altitude", "groundspeed", minute_bucket("minute", 1).alias("_number"))
+    minutes = spread(minutes, resampled.count() if n_minutes is None else n_minutes, "flight_id")
     by_minute = Window.partitionBy("flight_id").orderBy("_number")
     around = by_minute.rangeBetween(-LEVEL_REACH, LEVEL_REACH)
     difference = (F.max("altitude").over(around) - F.min("altitude").over(around)) * METRES_PER_FOOT

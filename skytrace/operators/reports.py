@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions.columns import interval_seconds, is_moving
-from skytrace.operators.sequence import (track_step_stats, with_bucket,
+from skytrace.operators.sequence import (BUCKET, spread, track_step_stats, with_bucket,
                                          with_previous_timestamp)
 from skytrace.schema import DEFAULT_BUCKET_MINUTES, DEFAULT_HOT_TRACK_ROWS, DEFAULT_MAX_GAP
 
@@ -55,6 +55,7 @@ def point_time_deltas(points: DataFrame, max_gap: timedelta = DEFAULT_MAX_GAP,
     moving = points.where(F.col("flight_id").isNotNull() & is_moving("groundspeed"))
     moving = with_bucket(moving.select("flight_id", "timestamp", "source_file", "source_row"),
                          "timestamp", bucket_minutes, "flight_id", DEFAULT_HOT_TRACK_ROWS)
+    moving = spread(moving, points.count(), "flight_id", BUCKET)
     prev = with_previous_timestamp(moving, ["flight_id"], tie_break=("source_file", "source_row"))
     delta = F.col("timestamp") - F.col("previous_timestamp")
     return prev.select(
@@ -70,7 +71,7 @@ def track_gaps(points: DataFrame, max_gap: timedelta = DEFAULT_MAX_GAP,
                           & is_moving("groundspeed"))
     moving = with_bucket(moving.select("flight_id", "timestamp"), "timestamp", bucket_minutes,
                          "flight_id", DEFAULT_HOT_TRACK_ROWS)
-    prev = with_previous_timestamp(moving, ["flight_id"])
+    prev = with_previous_timestamp(spread(moving, points.count(), "flight_id", BUCKET), ["flight_id"])
     gap = F.col("timestamp") - F.col("previous_timestamp")
     return (prev.where(gap > F.lit(max_gap))
                 .select("flight_id", F.col("previous_timestamp").alias("gap_start"),
@@ -84,7 +85,7 @@ def max_gap_per_track(points: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MI
                           & is_moving("groundspeed"))
     moving = with_bucket(moving.select("flight_id", "timestamp"), "timestamp", bucket_minutes,
                          "flight_id", DEFAULT_HOT_TRACK_ROWS)
-    stats = track_step_stats(moving, ["flight_id"])
+    stats = track_step_stats(spread(moving, points.count(), "flight_id", BUCKET), ["flight_id"])
     return stats.select("flight_id", F.col("rows").cast("long").alias("moving_points"),
                         F.col("max_step").alias("max_gap"))
 

@@ -118,13 +118,15 @@ def drop_gapped(rows: DataFrame, keys: list[str], max_gap: timedelta,
     Exactly max_gap passes. The comparison is between day-time intervals, so it is exact
     to the microsecond.
     """
+    # Each bucket has one verdict, so an inner join keeps rows as they are. Spark would move a semi
+    # join ahead of the dealing out of the rows and shuffle them once more.
     rows = with_bucket(rows, ts)
     chunks = step_stats_by_bucket(rows, keys, ts)
     verdict = (chunks
                .withColumn("_track_step", F.max("_max_step").over(Window.partitionBy(*keys)))
                .where(F.col("_track_step").isNull() | (F.col("_track_step") <= F.lit(max_gap)))
                .select(*keys, BUCKET))
-    return rows.join(verdict, [*keys, BUCKET], "left_semi")
+    return rows.join(verdict, [*keys, BUCKET]).select(rows.columns)
 
 
 def with_previous_timestamp(rows: DataFrame, keys: list[str], ts: str = "timestamp",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.columns import day_from_file_name
 from skytrace.operators.days import file_windows
-from skytrace.operators.sequence import BUCKET, with_bucket
+from skytrace.operators.sequence import BUCKET, spread, with_bucket
 from skytrace.schema import DEFAULT_BUCKET_MINUTES, DEFAULT_HOT_TRACK_ROWS
 
 SOURCE_DAY = "_source_day"
@@ -66,15 +66,17 @@ def stitch_departure(points: DataFrame, newest_day: date | None, hold_back_last:
 
     ``history`` (flight_id, timestamp) tells the departure days where ``points`` holds only
     some of the files. Returns the input columns plus ``track_date`` and the helper columns ``_bucket`` and
-    ``_source_day``; rows stay partitioned by (flight_id, _bucket).
+    ``_source_day``; rows stay partitioned by (flight_id, _bucket). The reports are counted first to
+    find the number of tasks, which is quick for stored files.
     """
     pts = _prepared(points, bucket_minutes, hot_track_rows)
     days = departure_days(pts, bucket_minutes) if history is None else flight_departure_days(history)
     if hold_back_last and newest_day is not None:
         days = days.where(F.col("track_date") < F.lit(newest_day))
     td = F.col("track_date")
-    return (pts.join(days, ["flight_id", BUCKET] if history is None else "flight_id")
-               .where((F.col(SOURCE_DAY) >= td) & (F.col(SOURCE_DAY) <= F.date_add(td, 1))))
+    dealt = lambda rows: spread(rows, points.count(), "flight_id", BUCKET)
+    dated = dealt(pts).join(days, ["flight_id", BUCKET]) if history is None else dealt(pts.join(days, "flight_id"))
+    return dated.where((F.col(SOURCE_DAY) >= td) & (F.col(SOURCE_DAY) <= F.date_add(td, 1)))
 
 
 def lookahead_windows(points: DataFrame, days: list[date], hold_back_last: bool = True,
@@ -101,7 +103,8 @@ def stitch_presence(points: DataFrame, days: list[date], hold_back_last: bool =
 
     Membership is decided per (day, flight, time bucket) and spread over the buckets of
     the pair with a window on the small per-bucket table; the report rows are then
-    filtered with a semi join on (track_date, flight_id, _bucket).
+    filtered with a join on (track_date, flight_id, _bucket). The reports are counted first
+    to find the number of tasks; each is in two windows at most.
     """
     win = lookahead_windows(points, days, hold_back_last, "track_date",
                             bucket_minutes=bucket_minutes, hot_track_rows=hot_track_rows)
@@ -111,4 +114,4 @@ def stitch_presence(points: DataFrame, days: list[date], hold_back_last: bool =
                .withColumn("_member", F.bool_or("_hit").over(Window.partitionBy(*keys)))
                .where(F.col("_member"))
                .select(*keys, BUCKET))
-    return win.join(hits, [*keys, BUCKET], "left_semi")
+    return spread(win, 2 * points.count(), *keys, BUCKET).join(hits, [*keys, BUCKET]).select(win.columns)

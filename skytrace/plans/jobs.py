@@ -523,7 +523,8 @@ def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cruise_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of level flight of each clean track, with their altitude and speed."""
-    return cruise.cruise_levels(resample_tracks(spark, data_dir))
+    clean = clean_tracks(spark, data_dir)
+    return cruise.cruise_levels(resample.resample_tracks(clean), n_minutes=resample.full_minutes(clean).count())
 
 
 def climb_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,6 +170,25 @@ def test_more_reports_mean_more_tasks_for_cruise_levels(tracks, monkeypatch):
     assert f", {-(-tracks.count() // 20)}), REPARTITION_BY_NUM" in plan_of(cruise.cruise_levels(resample.resample_tracks(tracks)))
 
 
+def test_more_minutes_mean_more_tasks_for_cruise_levels(tracks, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 20)
+    resampled = resample.resample_tracks(tracks)
+    for n_minutes, tasks in ((None, -(-resampled.count() // 20)), (1999, 100)):
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(cruise.cruise_levels(resampled, n_minutes=n_minutes))
+
+
+@pytest.mark.parametrize("rules, windows", [({}, 1), ({"attribution": "presence"}, 2),
+                                            ({"attribution": "presence", "gap_order": "file"}, 2)])
+def test_more_reports_mean_more_tasks_for_cleaning(spark, sf001, monkeypatch, rules, windows):
+    """Whole reports are dealt out by their number, and only once."""
+    points = read_points(spark, sf001)
+    monkeypatch.setattr(sequence, "TASK_ROWS", 100)
+    plan = plan_of(clean_tracks(points, **rules))
+    exchanges = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert exchanges and all(f", {-(-windows * points.count() // 100)}), REPARTITION_BY_NUM" in line for line in exchanges)
+    assert "LeftSemi" not in plan and "LeftAnti" not in plan  # Spark would move these ahead of the dealing out
+
+
 def test_more_reports_mean_more_tasks_for_smoothing(tracks, monkeypatch):
     monkeypatch.setattr(sequence, "TASK_ROWS", 20)
     reports = tracks.withColumns({"source_file": F.lit("2023-04-03.parquet"), "source_row": F.monotonically_increasing_id()})
